@@ -36,12 +36,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small table stored as one Parquet row group is scanned by one task,
+    which would leave the JSON parse on one core. Such a scan is spread
+    round-robin; a large input already has a split per block and passes
+    through unchanged, without a shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,8 +71,13 @@ def _previous_open(spark: SparkSession, paths: AnalysisPaths, batch_id: int) ->
 
 
 def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
-                   topics: list[str], brokers: str | None = None) -> None:
-    """Process one micro-batch: publish both feeds and the windows it closes."""
+                   topics: list[str], brokers: str | None = None, grace_minutes: int = 0) -> None:
+    """Process one micro-batch: publish both feeds and the windows it closes.
+
+    A window closes once a record arrived ``grace_minutes`` or more after its
+    end; a grace period suits sources whose micro-batches are only roughly in
+    arrival order, such as a topic with many partitions.
+    """
     spark = batch.sparkSession
     us_topic, cities_topic, programming_topic = topics
     parsed = parse_feed(batch).persist()
@@ -88,7 +93,8 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
                   .groupBy("window_start").agg(
                       F.array_distinct(F.flatten(F.collect_list("cities"))).alias("cities"),
                       F.max("latest_record_ts").alias("latest_record_ts"))).checkpoint()
-        frontier = parsed.select(F.date_trunc("minute", F.max("arrival_ts"))).scalar()
+        frontier = parsed.select(F.date_trunc("minute", F.max("arrival_ts"))
+                                 - F.make_dt_interval(mins=F.lit(grace_minutes))).scalar()
         closed = merged.where(F.col("window_start") < frontier)
         still_open = merged.where(~(F.col("window_start") < frontier)
                                   | frontier.isNull())
@@ -110,7 +116,7 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
 
 def start_analysis(feed_stream: DataFrame, paths: AnalysisPaths, topics: list[str],
                    brokers: str | None = None, trigger: dict | None = None,
-                   input_topic: str | None = None):
+                   input_topic: str | None = None, grace_minutes: int = 0):
     """Start the fan-out query over a feed stream (file or Kafka envelope)."""
     if len(topics) != 3:
         raise ValueError("three output topics are needed: US, cities, programming")
@@ -118,7 +124,8 @@ def start_analysis(feed_stream: DataFrame, paths: AnalysisPaths, topics: list[st
         F.col("topic") == input_topic)
     writer = (stream.writeStream
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, bid: analysis_batch(df, bid, paths, topics, brokers)))
+              .foreachBatch(lambda df, bid: analysis_batch(df, bid, paths, topics, brokers,
+                                                         grace_minutes)))
     return sc.start(writer, trigger)
 
 
