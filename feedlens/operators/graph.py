@@ -54,42 +54,46 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             check_every: int = 5, max_rounds: int = 100_000) -> DataFrame:
+             check_every: int = 10, max_rounds: int = 100_000) -> DataFrame:
     """Weighted PageRank over an undirected graph; scores sum to 1.
 
     score(v) = (1-d)/V + d * (sum over neighbours u of score(u) w(u,v) / W(u)
-    + mass of nodes without edges / V). Each round reads the previous scores
-    twice (edge flow and the edge-less mass), so every round is checkpointed
-    to keep the plan a fixed size; convergence is tested every
-    ``check_every`` rounds and iteration stops once no score moved by more
-    than ``tol`` in a round.
+    + mass of nodes without edges / V). Nodes without edges receive no flow,
+    so they all hold the same score c, and their mass U*c follows the scalar
+    recurrence c' = (1-d)/V + d*U*c/V; each round therefore reads the scores
+    once. Scores are checkpointed every ``check_every`` rounds, which is also
+    when convergence (no score moved by more than ``tol`` in the last round)
+    is tested.
     """
     both = edges.select("a", "b", "w").unionByName(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     out_w = both.groupBy("a").agg(F.sum("w").alias("total_w"))
     # Each directed edge with the share of its source's score it carries.
-    flow = both.join(out_w, "a").select("a", "b", (F.col("w") / F.col("total_w")).alias("share"))
+    flow = both.join(out_w, "a").select(F.col("a").alias("name"), "b",
+                                        (F.col("w") / F.col("total_w")).alias("share"))
     flow = flow.checkpoint()
     nodes = nodes.select("name").distinct().checkpoint()
     n = nodes.count()
-    has_edges = out_w.select(F.col("a").alias("name"), F.lit(True).alias("linked"))
-    scores = (nodes.select("name", F.lit(1.0 / n).alias("score"))
-              .join(has_edges, "name", "left").fillna(False, ["linked"]).checkpoint())
+    n_unlinked = nodes.join(out_w.withColumnRenamed("a", "name"), "name", "left_anti").count()
+    c = 1.0 / n
+    scores = nodes.select("name", F.lit(c).alias("score")).checkpoint()
+    base = (1.0 - damping) / n
     for rounds in range(1, max_rounds + 1):
-        dangling = scores.where(~F.col("linked")).select(
-            F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        inflow = (flow.join(scores.select(F.col("name").alias("a"), "score"), "a")
-                  .groupBy("b").agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
-        new = (scores.select("name", "linked", F.col("score").alias("old"))
-               .join(inflow.withColumnRenamed("b", "name"), "name", "left")
-               .select("name", "linked", "old",
-                       (F.lit((1.0 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                            + dangling / F.lit(n))).alias("score"))
-               .checkpoint())
-        scores = new.select("name", "linked", "score")
+        dangling = n_unlinked * c
+        inflow = (flow.join(scores, "name")
+                  .groupBy(F.col("b").alias("name"))
+                  .agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
+        new = (scores.join(inflow, "name", "left")
+               .select("name", F.col("score").alias("old"),
+                       (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
+                                                        + F.lit(dangling / n))).alias("score")))
+        c = base + damping * dangling / n
         if rounds % check_every == 0:
+            new = new.checkpoint()
             delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+            scores = new.select("name", "score")
             if delta is None or delta <= tol:
                 break
+        else:
+            scores = new.select("name", "score")
     return scores.select(F.col("name").alias("topic_name"), "score")
