@@ -78,3 +78,32 @@ def archived_programming_topic_counts(spark: SparkSession, tables_dir: str) -> D
     names = msgs.select("digest", F.explode(F.array_distinct("names")).alias("topic_name"))
     return (names.where(F.col("topic_name").isNotNull())
             .groupBy("topic_name").agg(F.count(F.lit(1)).alias("n_messages")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Lines
+# that are not valid JSON give a null message; the archive holds none with
+# trailing text, where the two readers could differ.
+
+_DECODED_SQL = """
+SELECT file_path,
+       nullif(regexp_extract(file_path, 'results/([^/]+)', 1), '') AS topic,
+       CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                 AND json_type(line, '$.value') = 'VARCHAR'
+            THEN json_extract_string(line, '$.value') END AS message
+FROM archive_lines
+"""
+
+ARCHIVE_MESSAGE_DECODE_SQL = _DECODED_SQL
+
+ARCHIVE_TOPIC_COUNTS_SQL = f"""
+WITH d AS ({_DECODED_SQL})
+SELECT topic, count(*) AS n_lines, count(*) FILTER (WHERE message IS NULL) AS n_null,
+       count(DISTINCT message) AS n_distinct, count(DISTINCT file_path) AS n_files
+FROM d GROUP BY topic
+"""
+
+ARCHIVE_DEDUP_SQL = f"""
+WITH d AS ({_DECODED_SQL})
+SELECT topic, message, count(*) AS n_copies, count(DISTINCT file_path) AS n_files
+FROM d WHERE message IS NOT NULL GROUP BY topic, message
+"""

@@ -125,3 +125,15 @@ def feed_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", *_POS, "value",
         F.when(F.col("has_document"), F.lit("no_city")).otherwise(F.lit("no_document"))
         .alias("reason"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+WINDOW_CALENDAR_LABEL_SQL = """
+SELECT kafka_partition, kafka_offset, record_ts,
+       (month(timezone('UTC', record_ts)) - 1)::INTEGER AS month,
+       day(timezone('UTC', record_ts))::INTEGER AS day_of_the_month,
+       hour(timezone('UTC', record_ts))::INTEGER AS hour,
+       minute(timezone('UTC', record_ts))::INTEGER AS minute
+FROM feed_records
+"""

@@ -47,3 +47,17 @@ def relay_file_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relay_reconnect_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines a relay wrote again after reconnecting, with the first line holding them."""
     return rl.reconnect_repeats(read_relay_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+RECONNECT_REPEATS_SQL = """
+WITH t AS (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS text
+  FROM relay_lines),
+firsts AS (SELECT file_name, text, min(line_no) AS first_line_no FROM t GROUP BY ALL)
+SELECT t.file_name, t.line_no, firsts.first_line_no
+FROM t JOIN firsts USING (file_name, text)
+WHERE length(t.text) > 0 AND t.line_no > firsts.first_line_no
+"""

@@ -169,3 +169,38 @@ def arrival_burst_minutes(spark: SparkSession, tables_dir: str, window_minutes:
         & (F.col("n_records") > F.col("baseline_mean") + sigmas * F.col("baseline_std"))
         & (F.col("n_records") >= min_records)
     ).select("minute_start", "n_records", "baseline_mean", "baseline_std")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+REPLAY_DEDUP_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, record_ts, arrival_ts, msg_key, value
+FROM feed_records
+"""
+
+PARTITION_MINUTE_THROUGHPUT_SQL = """
+WITH recs AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts, value
+              FROM feed_records)
+SELECT topic, kafka_partition, date_trunc('minute', arrival_ts) AS minute_start,
+       count(*) AS n_records, sum(coalesce(strlen(value), 0))::BIGINT AS n_bytes,
+       min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset
+FROM recs GROUP BY ALL
+"""
+
+ARRIVAL_BURST_MINUTES_SQL = """
+WITH recs AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts FROM feed_records),
+counts AS (SELECT date_trunc('minute', arrival_ts) AS m, count(*) AS n FROM recs GROUP BY 1),
+span AS (SELECT min(m) AS lo, max(m) AS hi FROM counts),
+minutes AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS m FROM span),
+series AS (SELECT minutes.m, coalesce(counts.n, 0) AS n
+           FROM minutes LEFT JOIN counts USING (m)),
+stats AS (
+  SELECT m, n,
+         count(*) OVER w AS n_prev, avg(n) OVER w AS baseline_mean,
+         stddev_pop(n) OVER w AS baseline_std
+  FROM series
+  WINDOW w AS (ORDER BY m ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT m AS minute_start, n AS n_records, baseline_mean, baseline_std
+FROM stats
+WHERE n_prev = 60 AND n > baseline_mean + 4 * baseline_std AND n >= 10
+"""
