@@ -144,3 +144,77 @@ def programming_row(p):
     state = STATES.get(p["group_state"]) if is_us(p) else ""
     return ((p["event_name"], p["event_id"], time_text(p["event_time_ms"])), p["topic_names"],
             p["group_city"], p["group_country"], p["group_id"], p["group_name"], state)
+
+
+def json_kind(v, present=True):
+    if not present:
+        return "absent"
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, dict):
+        return "object"
+    return "array"
+
+
+def document_types(value):
+    """(field, json type) for the tracked fields of a document, or None."""
+    doc = document_with_floats(value)
+    if doc is None:
+        return None
+    out = []
+    for parent in ["event", "group"]:
+        out.append((parent, json_kind(doc.get(parent), parent in doc)))
+    children = {"event": ["event_name", "event_id", "time"],
+                "group": ["group_city", "group_country", "group_id", "group_name", "group_state",
+                          "group_topics"]}
+    for parent, keys in children.items():
+        node = doc.get(parent)
+        for k in keys:
+            if isinstance(node, dict):
+                out.append((f"{parent}.{k}", json_kind(node.get(k), k in node)))
+            else:
+                out.append((f"{parent}.{k}", "absent"))
+    return out
+
+
+class _Float(float):
+    pass
+
+
+_FLOAT_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_float=_Float)
+
+
+def document_with_floats(value):
+    """Like document(), keeping 1.0 a float rather than folding it into an integer."""
+    if value is None:
+        return None
+    text = value.lstrip(JSON_WS)
+    if not text.startswith("{"):
+        return None
+    try:
+        obj, _ = _FLOAT_DECODER.raw_decode(text)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def rsvp(value):
+    """(rsvp_id, response, guests) of a document when rsvp_id is a JSON integer."""
+    doc = document(value)
+    if doc is None:
+        return None
+    rid = doc.get("rsvp_id")
+    if not isinstance(rid, int) or isinstance(rid, bool):
+        return None
+    g = doc.get("guests")
+    guests = g if isinstance(g, int) and not isinstance(g, bool) else None
+    resp = doc.get("response")
+    return rid, as_text(resp), guests
