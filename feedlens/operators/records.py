@@ -9,12 +9,19 @@ from feedlens.sources.tables import RECORD_KEY
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per broker record; landing replays are exact copies of one key.
-
-    Project before calling: the shuffle then carries only the columns the
-    caller still needs, not whole values.
+    """One row per broker record.
+
+    Rows sharing a record key are landing replays, exact copies, so every
+    column the caller projected (all derived from the record) is equal among
+    them and a plain ``distinct`` keeps one row per key. It runs as a hash
+    aggregation, where dropping duplicates by key alone would sort. The key
+    columns must be among the projected ones. Project before calling: the
+    shuffle then carries only the columns the caller still needs.
     """
-    return df.dropDuplicates(key or RECORD_KEY)
+    missing = [k for k in (key or RECORD_KEY) if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def lag_ms() -> F.Column:

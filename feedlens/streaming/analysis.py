@@ -25,6 +25,7 @@ from feedlens.functions.timefmt import calendar_label, minute_start
 from feedlens.operators import feeds as fd
 from feedlens.operators.parse import parse_feed
 from feedlens.operators.windows import counting_rows
+from feedlens.sources.tables import spread
 from feedlens.streaming import common as sc
 
 MESSAGE_SCHEMA = StructType([
@@ -80,7 +81,7 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
     """
     spark = batch.sparkSession
     us_topic, cities_topic, programming_topic = topics
-    parsed = parse_feed(batch).persist()
+    parsed = parse_feed(spread(batch)).persist()
     try:
         us = keyed_messages(fd.us_event_feed(parsed), *fd.US_FEED_COLUMNS)
         prog = keyed_messages(fd.programming_event_feed(parsed), *fd.PROGRAMMING_FEED_COLUMNS)

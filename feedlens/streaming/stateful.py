@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from feedlens.functions.timefmt import calendar_label
 from feedlens.operators.parse import parse_feed
 from feedlens.operators.windows import counting_rows
-from feedlens.sources.tables import RECORD_KEY
+from feedlens.sources.tables import RECORD_KEY, spread
 from feedlens.streaming import common as sc
 
 ENVELOPE = ["topic", "kafka_partition", "kafka_offset", "record_ts", "arrival_ts", "msg_key",
@@ -73,7 +73,7 @@ def start_first_per_key(stream: DataFrame, prepare, key: str, order: list[str],
     its own batch folder; the output folder is itself the seen-key state.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch)
+        rows = prepare(spread(batch))
         least = rows.groupBy(key).agg(
             F.min(F.struct(*order, *[c for c in columns if c not in order and c != key]))
             .alias("r"))
