@@ -46,6 +46,11 @@ USAGE = """Usage: analysis <brokers> <inputTopic> <outputTopics>
   <outputTopics> is a comma-separated list of output topics: US, cities, programming"""
 
 
+_OUTPUT_INPUTS = ["arrival_ts", "record_ts", "has_document", "event_name", "event_id",
+                  "event_time_ms", "group_city", "group_country", "group_id", "group_name",
+                  "group_state", "topic_names"]
+
+
 class AnalysisPaths:
     """Where one analysis job keeps its checkpoint, window state and table output."""
 
@@ -81,7 +86,9 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
     """
     spark = batch.sparkSession
     us_topic, cities_topic, programming_topic = topics
-    parsed = parse_feed(spread(batch)).persist()
+    # Keep only what the three outputs read: the cached batch then holds
+    # parsed fields, not whole documents.
+    parsed = parse_feed(spread(batch)).select(*_OUTPUT_INPUTS).persist()
     try:
         us = keyed_messages(fd.us_event_feed(parsed), *fd.US_FEED_COLUMNS)
         prog = keyed_messages(fd.programming_event_feed(parsed), *fd.PROGRAMMING_FEED_COLUMNS)
@@ -93,7 +100,7 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
         merged = (partial.unionByName(_previous_open(spark, paths, batch_id))
                   .groupBy("window_start").agg(
                       F.array_distinct(F.flatten(F.collect_list("cities"))).alias("cities"),
-                      F.max("latest_record_ts").alias("latest_record_ts"))).checkpoint()
+                      F.max("latest_record_ts").alias("latest_record_ts"))).persist()
         frontier = parsed.select(F.date_trunc("minute", F.max("arrival_ts"))
                                  - F.make_dt_interval(mins=F.lit(grace_minutes))).scalar()
         closed = merged.where(F.col("window_start") < frontier)
@@ -111,6 +118,7 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
         else:
             sc.write_batch(out, paths.output, batch_id)
         sc.write_batch(still_open, paths.windows, batch_id)
+        merged.unpersist()
     finally:
         parsed.unpersist()
 
