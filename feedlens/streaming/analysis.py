@@ -71,9 +71,7 @@ def window_messages(summaries: DataFrame, topic: str) -> DataFrame:
 
 
 def _previous_open(spark: SparkSession, paths: AnalysisPaths, batch_id: int) -> DataFrame:
-    state = sc.read_batches_with_id(spark, paths.windows, OPEN_WINDOW_SCHEMA)
-    last = state.where(F.col(sc.BATCH_COL) < batch_id).select(F.max(sc.BATCH_COL)).scalar()
-    return state.where(F.col(sc.BATCH_COL) == last).drop(sc.BATCH_COL)
+    return sc.previous_batch(spark, paths.windows, batch_id, OPEN_WINDOW_SCHEMA)
 
 
 def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,

@@ -43,6 +43,25 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return df.drop(BATCH_COL)
 
 
+def previous_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """Rows the previous micro-batch wrote, or none for the first batch.
+
+    Micro-batch ids are consecutive, so the previous batch's folder is read
+    directly; the cost does not grow with the number of earlier batches. If
+    that folder is missing (a batch that wrote nothing), the latest earlier
+    one is used.
+    """
+    if batch_id <= 0:
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(batch_dir(root, batch_id - 1))
+    except Exception:
+        from pyspark.sql import functions as F
+        state = read_batches_with_id(spark, root, schema)
+        last = state.where(F.col(BATCH_COL) < batch_id).select(F.max(BATCH_COL)).scalar()
+        return state.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+
+
 def committed_batches(spark: SparkSession, root: str, below: int, schema) -> DataFrame:
     """Rows of batches before ``below``: the state a replayed batch must see."""
     df = read_batches_with_id(spark, root, schema)

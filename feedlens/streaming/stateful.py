@@ -115,10 +115,7 @@ def start_keyed_table(aggregated: DataFrame, key: str, output: str, checkpoint:
     split and any arrival order.
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        snaps = sc.read_batches_with_id(spark, output, changed.schema)
-        last = snaps.where(F.col(sc.BATCH_COL) < batch_id).select(F.max(sc.BATCH_COL)).scalar()
-        prev = snaps.where(F.col(sc.BATCH_COL) == last).drop(sc.BATCH_COL)
+        prev = sc.previous_batch(changed.sparkSession, output, batch_id, changed.schema)
         snap = prev.join(changed.select(key), key, "left_anti").unionByName(changed)
         sc.write_batch(snap, output, batch_id)
 
