@@ -32,35 +32,33 @@ def event_reschedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- deliveries -------------------------------------------------------------
 
-def arrival_hour_deliveries(parsed: DataFrame) -> list:
-    """Start times of the arrival hours, in order: each hour is one delivery.
-
-    One value per hour of the feed's span is brought to the driver, to drive
-    the sequence of upserts; no rows are.
-    """
-    hours = parsed.select(hour_start(F.col("arrival_ts")).alias("h")).distinct().orderBy("h")
-    return [r.h for r in hours.collect()]
-
-
-def _delivery(parsed: DataFrame, start) -> DataFrame:
-    lo = F.lit(start).cast("timestamp")
-    return parsed.where((F.col("arrival_ts") >= lo)
-                        & (F.col("arrival_ts") < lo + F.expr("INTERVAL 1 HOUR")))
+DELIVERY = "_delivery"
 
 
 def _apply_hourly(spark: SparkSession, parsed: DataFrame, table: str, key: list[str],
                   prepare, merge) -> None:
-    for i, start in enumerate(arrival_hour_deliveries(parsed)):
-        up.upsert(spark, table, prepare(_delivery(parsed, start)), key, merge, i)
+    """Upsert the feed into ``table`` one arrival hour (one delivery) at a time.
+
+    All deliveries are reduced to one row per (delivery, key) in a single
+    pass and checkpointed; each upsert then reads only its delivery's rows.
+    Only the list of hours (one value per hour of the span) reaches the
+    driver, to order the upserts.
+    """
+    tagged = parsed.withColumn(DELIVERY, hour_start(F.col("arrival_ts")))
+    reduced = prepare(tagged, [DELIVERY]).checkpoint()
+    hours = [r[0] for r in reduced.select(DELIVERY).distinct().orderBy(DELIVERY).collect()]
+    for i, start in enumerate(hours):
+        rows = reduced.where(F.col(DELIVERY) == F.lit(start)).drop(DELIVERY)
+        up.upsert(spark, table, rows, key, merge, i)
 
 
 # -- latest event versions ------------------------------------------------------
 
-def _event_rows(delivery: DataFrame) -> DataFrame:
+def _event_rows(delivery: DataFrame, by: list[str] = ()) -> DataFrame:
     d = distinct_records(delivery.where(F.col("has_document") & F.col("event_id").isNotNull())
-                         .select(*RECORD_KEY, "record_ts", "arrival_ts", "event_id",
+                         .select(*RECORD_KEY, *by, "record_ts", "arrival_ts", "event_id",
                                  "event_name", "event_time_ms", "group_id"))
-    return d.groupBy("event_id").agg(
+    return d.groupBy(*by, "event_id").agg(
         F.max(F.struct(*_ORDER, "event_name", "event_time_ms", "group_id")).alias("latest"),
         F.count(F.lit(1)).alias("n_records"),
         F.collect_set("event_name").alias("names"))
@@ -88,11 +86,11 @@ def event_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 _GROUP_FIELDS = ["group_name", "group_city", "group_country", "group_state", "topic_names"]
 
 
-def _group_rows(delivery: DataFrame) -> DataFrame:
+def _group_rows(delivery: DataFrame, by: list[str] = ()) -> DataFrame:
     d = distinct_records(delivery.where(F.col("has_document") & F.col("group_id").isNotNull())
-                         .select(*RECORD_KEY, "record_ts", "arrival_ts", "group_id",
+                         .select(*RECORD_KEY, *by, "record_ts", "arrival_ts", "group_id",
                                  *_GROUP_FIELDS))
-    return d.groupBy("group_id").agg(
+    return d.groupBy(*by, "group_id").agg(
         F.max(F.struct(*_ORDER, *_GROUP_FIELDS)).alias("latest"),
         F.min("record_ts").alias("first_seen_ts"), F.max("record_ts").alias("last_seen_ts"),
         F.count(F.lit(1)).alias("n_records"))
@@ -106,7 +104,7 @@ def _merge_groups(rows: DataFrame) -> DataFrame:
 
 def latest_group_rows(parsed: DataFrame) -> DataFrame:
     """Each group's latest record fields, over distinct records (batch form)."""
-    return _group_rows(parsed)
+    return _group_rows(parsed, [])
 
 
 def group_directory_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,9 +119,9 @@ def group_directory_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- city windows by record time, upserted -------------------------------------
 
-def _window_rows(delivery: DataFrame) -> DataFrame:
+def _window_rows(delivery: DataFrame, by: list[str] = ()) -> DataFrame:
     rows = counting_rows(delivery)
-    return rows.groupBy(minute_start(F.col("record_ts")).alias("window_start")).agg(
+    return rows.groupBy(*by, minute_start(F.col("record_ts")).alias("window_start")).agg(
         F.collect_set("group_city").alias("cities"),
         F.max("record_ts").alias("latest_record_ts"),
         F.lit(1).alias("n_deliveries"))
