@@ -77,23 +77,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n_unlinked = nodes.join(out_w.withColumnRenamed("a", "name"), "name", "left_anti").count()
     c = 1.0 / n
     scores = nodes.select("name", F.lit(c).alias("score")).checkpoint()
+    # One zero row per node, so a node without inflow still gets its score.
+    zeros = nodes.select("name", F.lit(0.0).alias("part")).checkpoint()
     base = (1.0 - damping) / n
     for rounds in range(1, max_rounds + 1):
         dangling = n_unlinked * c
-        inflow = (flow.join(scores, "name")
-                  .groupBy(F.col("b").alias("name"))
-                  .agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
-        new = (scores.join(inflow, "name", "left")
-               .select("name", F.col("score").alias("old"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                        + F.lit(dangling / n))).alias("score")))
+        parts = (flow.join(scores, "name")
+                 .select(F.col("b").alias("name"), (F.col("score") * F.col("share")).alias("part"))
+                 .unionByName(zeros))
+        new = parts.groupBy("name").agg(
+            (F.lit(base) + F.lit(damping) * (F.sum("part") + F.lit(dangling / n))).alias("score"))
         c = base + damping * dangling / n
         if rounds % check_every == 0:
             new = new.checkpoint()
-            delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-            scores = new.select("name", "score")
+            delta = (new.join(scores.withColumnRenamed("score", "old"), "name")
+                     .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
+            scores = new
             if delta is None or delta <= tol:
                 break
         else:
-            scores = new.select("name", "score")
+            scores = new
     return scores.select(F.col("name").alias("topic_name"), "score")
