@@ -55,16 +55,22 @@ def partial_city_summaries(parsed: DataFrame, part_col: str = "kafka_partition",
         F.max("record_ts").alias("latest_record_ts"))
 
 
-def merge_summaries(summaries: DataFrame, key: str = "window_start") -> DataFrame:
+def merge_summaries(summaries: DataFrame, key: str = "window_start",
+                    source_col: str | None = None) -> DataFrame:
     """Merge summaries of one window: union of sets, greatest latest time.
 
     Sets are exploded before the union, so the merge is associative and
-    commutative and keeps Spark's partial aggregation.
+    commutative and keeps Spark's partial aggregation. With ``source_col``
+    the result also counts the distinct sources (``n_partials``) merged.
     """
-    flat = summaries.select(key, F.explode_outer("cities").alias("city"), "latest_record_ts")
-    return flat.groupBy(key).agg(
-        sorted_set("city").alias("cities"),
-        F.max("latest_record_ts").alias("latest_record_ts"))
+    extra = [source_col] if source_col else []
+    flat = summaries.select(key, *extra, F.explode_outer("cities").alias("city"),
+                            "latest_record_ts")
+    aggs = [sorted_set("city").alias("cities"),
+            F.max("latest_record_ts").alias("latest_record_ts")]
+    if source_col:
+        aggs.append(F.count_distinct(source_col).alias("n_partials"))
+    return flat.groupBy(key).agg(*aggs)
 
 
 def sliding_city_windows(parsed: DataFrame, length: str = "5 minutes", slide: str = "1 minute",

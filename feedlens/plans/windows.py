@@ -40,12 +40,7 @@ def city_window_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial summaries per broker partition, merged into one per arrival minute."""
     partials = wn.partial_city_summaries(parsed_feed(spark, tables_dir))
-    flat = partials.select("window_start", "kafka_partition",
-                           F.explode("cities").alias("city"), "latest_record_ts")
-    return flat.groupBy("window_start").agg(
-        wn.sorted_set("city").alias("cities"),
-        F.max("latest_record_ts").alias("latest_record_ts"),
-        F.count_distinct("kafka_partition").alias("n_partials"))
+    return wn.merge_summaries(partials, "window_start", source_col="kafka_partition")
 
 
 def window_latest_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import collections
 import datetime as dt
-import json
 import re
 
 import pyarrow.parquet as pq

@@ -5,7 +5,6 @@ import itertools
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from feedlens.operators import graph as gr
 from feedlens.operators.records import offset_gaps, producer_resends
