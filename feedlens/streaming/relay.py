@@ -48,11 +48,21 @@ def feed_messages(lines: DataFrame) -> DataFrame:
                         F.current_timestamp().alias("record_ts"))
 
 
-def start_relay_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Append every landed relay line to the envelope table as one message."""
+def start_relay_ingest(spark: SparkSession, landing: str, table: str | None, checkpoint: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       brokers: str | None = None, topic: str | None = None):
+    """Append every landed relay line as one message: to the envelope table, or to a topic.
+
+    With ``brokers`` and ``topic`` the messages go to the broker (unkeyed, value
+    as text); otherwise they are appended to the Parquet table at ``table``.
+    """
     msgs = feed_messages(file_lines(relay_file_stream(spark, landing, max_files_per_trigger),
                                     landing))
-    writer = (msgs.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    if brokers:
+        writer = (msgs.select(F.col("msg_key").alias("key"), "value").writeStream
+                  .format("kafka").option("kafka.bootstrap.servers", brokers)
+                  .option("topic", topic).option("checkpointLocation", checkpoint))
+    else:
+        writer = (msgs.writeStream.format("parquet").outputMode("append")
+                  .option("path", table).option("checkpointLocation", checkpoint))
     return sc.start(writer, trigger)
