@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import minute_start
 from feedlens.functions.topics import is_programming
+from feedlens.operators.forecast import linear_trend_forecast
 from feedlens.operators.records import distinct_records
 from feedlens.plans.common import parsed_feed
 from feedlens.plans.events import latest_group_rows
@@ -77,20 +78,7 @@ def minute_volume_forecast(spark: SparkSession, tables_dir: str, history_minutes
     recs = recs.withColumn("m", minute_start(F.col("arrival_ts")))
     end = recs.select(F.max("m")).scalar()
     start = end - F.expr(f"INTERVAL {history_minutes - 1} MINUTES")
-    recent = recs.where(F.col("m") >= start)
-    counts = recent.groupBy("group_country", "m").agg(F.count(F.lit(1)).alias("n"))
-    countries = recent.select("group_country").distinct()
-    grid = countries.select("group_country", F.explode(F.sequence(
-        F.lit(0), F.lit(history_minutes - 1))).alias("i")).withColumn(
-        "m", start + F.make_dt_interval(mins=F.col("i")))
-    series = grid.join(counts, ["group_country", "m"], "left").fillna(0, ["n"])
-    fit = series.groupBy("group_country").agg(
-        F.regr_slope("n", "i").alias("slope"), F.regr_intercept("n", "i").alias("intercept"),
-        F.avg("n").alias("mean"))
-    future = fit.select("group_country", "slope", "intercept", "mean", F.explode(F.sequence(
-        F.lit(history_minutes), F.lit(history_minutes + horizon_minutes - 1))).alias("i"))
-    level = F.coalesce(F.col("intercept") + F.col("slope") * F.col("i"), F.col("mean"))
-    return future.select(
-        "group_country",
-        (start + F.make_dt_interval(mins=F.col("i"))).alias("minute_start"),
-        F.greatest(level, F.lit(0.0)).alias("forecast_records"))
+    counts = (recs.where(F.col("m") >= start).groupBy("group_country", "m")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return linear_trend_forecast(counts, "group_country", start, history_minutes,
+                                 horizon_minutes)

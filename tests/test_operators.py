@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from feedlens.operators import graph as gr
 from feedlens.operators.records import offset_gaps, producer_resends
@@ -125,3 +126,29 @@ def test_cooccurrence_edges_count_groups(spark):
     df = spark.createDataFrame(rows, "group_id string, name string")
     got = {(r.a, r.b): r.w for r in gr.cooccurrence_edges(df).collect()}
     assert got == {("x", "y"): 2, ("x", "z"): 1, ("y", "z"): 1}
+
+
+def test_linear_trend_forecast(spark):
+    from feedlens.operators.forecast import linear_trend_forecast
+    start = dt.datetime(2026, 3, 1, 3, 0)
+    rows = []
+    for i in range(60):
+        m = start + dt.timedelta(minutes=i)
+        rows.append(("flat", m, 5))
+        rows.append(("rising", m, 10 + 2 * i))
+        if i % 2 == 0:
+            rows.append(("sparse", m, 2))
+        rows.append(("falling", m, 100 - 3 * i))
+    counts = spark.createDataFrame(rows, "k string, m timestamp, n long")
+    out = linear_trend_forecast(counts, "k", F.lit(start), 60, 60).collect()
+    got = {(r.k, r.minute_start): r.forecast_records for r in out}
+    assert len(got) == 4 * 60
+    xs = np.arange(60)
+    sparse = np.array([2 if i % 2 == 0 else 0 for i in xs], dtype=float)
+    slope, intercept = np.polyfit(xs, sparse, 1)
+    for j in range(60, 120):
+        m = start + dt.timedelta(minutes=j)
+        assert abs(got[("flat", m)] - 5) < 1e-9
+        assert abs(got[("rising", m)] - (10 + 2 * j)) < 1e-6
+        assert abs(got[("sparse", m)] - max(0.0, intercept + slope * j)) < 1e-6
+        assert abs(got[("falling", m)] - max(0.0, 100 - 3 * j)) < 1e-6
