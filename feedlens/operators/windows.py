@@ -1,9 +1,11 @@
 """Distinct-city summaries per minute window, and their merging.
 
 A summary is mergeable: the union of city sets and the greater latest record
-time. ``collect_set`` gives Spark's partial aggregation, so each task sends at
-most one set per window to the shuffle, however many rows a hot minute holds;
-the set itself is bounded by the number of distinct cities, not by rows.
+time. Sets are built in two steps: rows are first reduced to distinct
+(window, city) pairs, shuffled by the pair, and only then gathered per
+window. A burst minute is thus spread over reducers by city, and the final
+gather for it receives each city once, instead of one partial set from every
+map task.
 """
 
 from __future__ import annotations
@@ -28,6 +30,26 @@ def sorted_set(col: str | Column) -> Column:
     return F.array_sort(F.collect_set(col))
 
 
+def set_per_key(rows: DataFrame, keys: list[str], value: str, out: str = "cities",
+                maxes: dict[str, str] | None = None, counts: dict[str, str] | None = None
+                ) -> DataFrame:
+    """Per key: the sorted distinct values, plus column maxima and row counts.
+
+    ``maxes`` maps output names to columns whose greatest value is kept;
+    ``counts`` maps output names to columns whose non-null rows are counted.
+    The first aggregation is by (key, value), which spreads a hot key by value
+    and leaves one row per distinct pair; the second gathers those per key.
+    """
+    maxes, counts = maxes or {}, counts or {}
+    pairs = rows.groupBy(*keys, value).agg(
+        *[F.max(c).alias(o) for o, c in maxes.items()],
+        *[F.count(c).alias(o) for o, c in counts.items()])
+    return pairs.groupBy(*keys).agg(
+        sorted_set(value).alias(out),
+        *[F.max(o).alias(o) for o in maxes],
+        *[F.sum(o).alias(o) for o in counts])
+
+
 def city_windows(parsed: DataFrame, time_col: str = "arrival_ts", us_only: bool = False,
                  label_col: str = "latest_record_ts") -> DataFrame:
     """One row per one-minute window of ``time_col`` with at least one counting row.
@@ -38,9 +60,8 @@ def city_windows(parsed: DataFrame, time_col: str = "arrival_ts", us_only: bool
     """
     rows = counting_rows(parsed, us_only).select(
         minute_start(F.col(time_col)).alias("window_start"), "group_city", "record_ts")
-    agg = rows.groupBy("window_start").agg(
-        sorted_set("group_city").alias("cities"),
-        F.max("record_ts").alias("latest_record_ts"))
+    agg = set_per_key(rows, ["window_start"], "group_city",
+                      maxes={"latest_record_ts": "record_ts"})
     return agg.select("window_start", *calendar_label(F.col(label_col)), "cities",
                       "latest_record_ts")
 
@@ -50,9 +71,8 @@ def partial_city_summaries(parsed: DataFrame, part_col: str = "kafka_partition",
     """Per source partition and minute: the city set and latest record time."""
     rows = counting_rows(parsed).select(
         part_col, minute_start(F.col(time_col)).alias("window_start"), "group_city", "record_ts")
-    return rows.groupBy(part_col, "window_start").agg(
-        F.collect_set("group_city").alias("cities"),
-        F.max("record_ts").alias("latest_record_ts"))
+    return set_per_key(rows, [part_col, "window_start"], "group_city",
+                       maxes={"latest_record_ts": "record_ts"})
 
 
 def merge_summaries(summaries: DataFrame, key: str = "window_start",
@@ -66,11 +86,11 @@ def merge_summaries(summaries: DataFrame, key: str = "window_start",
     extra = [source_col] if source_col else []
     flat = summaries.select(key, *extra, F.explode_outer("cities").alias("city"),
                             "latest_record_ts")
-    aggs = [sorted_set("city").alias("cities"),
-            F.max("latest_record_ts").alias("latest_record_ts")]
-    if source_col:
-        aggs.append(F.count_distinct(source_col).alias("n_partials"))
-    return flat.groupBy(key).agg(*aggs)
+    merged = set_per_key(flat, [key], "city", maxes={"latest_record_ts": "latest_record_ts"})
+    if not source_col:
+        return merged
+    sources = summaries.groupBy(key).agg(F.count_distinct(source_col).alias("n_partials"))
+    return merged.join(sources, key)
 
 
 def sliding_city_windows(parsed: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
@@ -78,9 +98,7 @@ def sliding_city_windows(parsed: DataFrame, length: str = "5 minutes", slide: st
     """Distinct cities, rows and latest record time in sliding windows."""
     rows = counting_rows(parsed).select(
         F.window(time_col, length, slide).alias("w"), "group_city", "record_ts")
-    return rows.groupBy("w").agg(
-        sorted_set("group_city").alias("cities"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max("record_ts").alias("latest_record_ts"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "cities", "n_rows", "latest_record_ts")
+    agg = set_per_key(rows, ["w"], "group_city", maxes={"latest_record_ts": "record_ts"},
+                      counts={"n_rows": "record_ts"})
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "cities", "n_rows", "latest_record_ts")

@@ -9,7 +9,7 @@ from feedlens.functions.timefmt import hour_start, minute_start
 from feedlens.operators import upsert as up
 from feedlens.operators.records import distinct_records
 from feedlens.operators.sessions import gap_sessions
-from feedlens.operators.windows import counting_rows
+from feedlens.operators.windows import counting_rows, set_per_key
 from feedlens.plans.common import parsed_feed
 from feedlens.session import run_dir
 from feedlens.sources.tables import RECORD_KEY
@@ -120,11 +120,11 @@ def group_directory_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- city windows by record time, upserted -------------------------------------
 
 def _window_rows(delivery: DataFrame, by: list[str] = ()) -> DataFrame:
-    rows = counting_rows(delivery)
-    return rows.groupBy(*by, minute_start(F.col("record_ts")).alias("window_start")).agg(
-        F.collect_set("group_city").alias("cities"),
-        F.max("record_ts").alias("latest_record_ts"),
-        F.lit(1).alias("n_deliveries"))
+    rows = counting_rows(delivery).select(
+        *by, minute_start(F.col("record_ts")).alias("window_start"), "group_city", "record_ts")
+    sets = set_per_key(rows, [*by, "window_start"], "group_city",
+                       maxes={"latest_record_ts": "record_ts"})
+    return sets.withColumn("n_deliveries", F.lit(1))
 
 
 def _merge_windows(rows: DataFrame) -> DataFrame:

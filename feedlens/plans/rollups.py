@@ -15,6 +15,7 @@ from feedlens.functions.timefmt import hour_start, minute_start
 from feedlens.functions.topics import is_programming
 from feedlens.operators import feeds as fd
 from feedlens.operators.records import distinct_records, lag_ms
+from feedlens.operators.windows import set_per_key
 from feedlens.plans.common import feed, parsed_feed
 from feedlens.sources.tables import RECORD_KEY
 
@@ -110,9 +111,9 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = parsed_feed(spark, tables_dir).where(F.col("has_document")
                                                 & F.col("group_city").isNotNull())
     key = F.lower(F.regexp_replace("group_city", r"(?U)^\s+|\s+$", ""))
-    agg = rows.groupBy(key.alias("city_key")).agg(
-        F.array_sort(F.collect_set("group_city")).alias("variants"),
-        F.count(F.lit(1)).alias("n_rows"))
+    keyed = rows.select(key.alias("city_key"), "group_city")
+    agg = set_per_key(keyed, ["city_key"], "group_city", out="variants",
+                      counts={"n_rows": "group_city"})
     return agg.where(F.size("variants") >= 2)
 
 

@@ -24,7 +24,7 @@ from feedlens.functions.messages import keyed_messages
 from feedlens.functions.timefmt import calendar_label, minute_start
 from feedlens.operators import feeds as fd
 from feedlens.operators.parse import parse_feed
-from feedlens.operators.windows import counting_rows
+from feedlens.operators.windows import counting_rows, set_per_key
 from feedlens.sources.tables import spread
 from feedlens.streaming import common as sc
 
@@ -90,10 +90,10 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
     try:
         us = keyed_messages(fd.us_event_feed(parsed), *fd.US_FEED_COLUMNS)
         prog = keyed_messages(fd.programming_event_feed(parsed), *fd.PROGRAMMING_FEED_COLUMNS)
-        partial = counting_rows(parsed).groupBy(
-            minute_start(F.col("arrival_ts")).alias("window_start")).agg(
-            F.collect_set("group_city").alias("cities"),
-            F.max("record_ts").alias("latest_record_ts"))
+        rows = counting_rows(parsed).select(
+            minute_start(F.col("arrival_ts")).alias("window_start"), "group_city", "record_ts")
+        partial = set_per_key(rows, ["window_start"], "group_city",
+                              maxes={"latest_record_ts": "record_ts"})
         # Pre-aggregated: a window meets one stored row and one batch row here.
         merged = (partial.unionByName(_previous_open(spark, paths, batch_id))
                   .groupBy("window_start").agg(
