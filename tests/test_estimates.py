@@ -1,4 +1,4 @@
-"""Approximate and learned queries, judged against exact answers and held-out data."""
+"""Approximate and learned queries, checked against exact answers and held-out data."""
 
 import collections
 import datetime as dt
