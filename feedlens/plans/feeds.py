@@ -12,6 +12,7 @@ from feedlens.functions.timefmt import (calendar_label, event_time_text,
 from feedlens.functions.topics import is_programming, n_topic_matches
 from feedlens.operators import feeds as fd
 from feedlens.plans.common import feed, parsed_feed
+from feedlens.session import run_dir
 
 _POS = ["kafka_partition", "kafka_offset"]
 
@@ -119,12 +120,18 @@ def window_calendar_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows that reach none of the outputs, with the reason."""
+    """Rows that reach none of the outputs, with the reason, set aside in their own table.
+
+    A bad row never fails the job: it is routed here instead.
+    """
     parsed = parsed_feed(spark, tables_dir)
-    return parsed.where(~fd.city_ok()).select(
+    rejected = parsed.where(~fd.city_ok()).select(
         "topic", *_POS, "value",
         F.when(F.col("has_document"), F.lit("no_city")).otherwise(F.lit("no_document"))
         .alias("reason"))
+    table = run_dir(spark, "quarantine")
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(table)
+    return spark.read.parquet(table).select("topic", *_POS, "value", "reason")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -17,7 +17,8 @@ from feedlens.operators import feeds as fd
 from feedlens.operators.records import distinct_records, lag_ms
 from feedlens.operators.windows import set_per_key
 from feedlens.plans.common import feed, parsed_feed
-from feedlens.sources.tables import RECORD_KEY
+from feedlens.session import run_dir
+from feedlens.sources.tables import RECORD_KEY, write_table
 
 
 def _distinct_docs(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -118,8 +119,12 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per broker record; producer re-sends are kept."""
-    return distinct_records(feed(spark, tables_dir))
+    """One row per broker record, written as a table keyed by record; re-sends are kept."""
+    table = run_dir(spark, "replay_dedup")
+    write_table(distinct_records(feed(spark, tables_dir)), table, RECORD_KEY,
+                partition_by=["topic"])
+    return spark.read.parquet(table).select(
+        "topic", "kafka_partition", "kafka_offset", "record_ts", "arrival_ts", "msg_key", "value")
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
