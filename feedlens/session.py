@@ -6,13 +6,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for. AQE re-plans joins and coalesces small
-# shuffle partitions at run time; skew-join splitting guards the hot groups.
+# Settings the jobs are designed for. AQE re-plans joins and coalesces shuffle
+# partitions toward the advisory size at run time, and skew-join splitting
+# guards the hot groups; on a large cluster set spark.sql.shuffle.partitions
+# high (about input size / 256 MB) and let AQE coalesce. Streaming state
+# (seen records, running counts, open windows) lives in RocksDB, off the JVM
+# heap, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
