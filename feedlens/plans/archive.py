@@ -47,9 +47,12 @@ def archive_time_zone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and zone name: archived event times written with that zone."""
     d = _decoded(spark, tables_dir).where(
         F.col("topic").isin("feed.us", "feed.programming") & F.col("message").isNotNull())
-    doc = F.from_json(F.col("message"), "event STRUCT<time STRING>", ar.STRICT_JSON)
-    times = d.select("file_path", doc["event"]["time"].alias("time_text")).where(
-        F.col("time_text").isNotNull())
+    # VARIANT keeps the JSON type: only a string event.time counts.
+    doc = F.from_json(F.col("message"), "event VARIANT", ar.STRICT_JSON)
+    time_v = F.try_variant_get(doc["event"], "$.time", "variant")
+    times = d.select("file_path", F.when(F.schema_of_variant(time_v) == "STRING",
+                                         F.variant_get(time_v, "$", "string"))
+                     .alias("time_text")).where(F.col("time_text").isNotNull())
     return (times.groupBy("file_path", ar.zone_of(F.col("time_text")).alias("zone"))
             .agg(F.count(F.lit(1)).alias("n_messages"))
             .select("file_path", "zone", ar.zone_offset(F.col("zone")).alias("offset_hours"),

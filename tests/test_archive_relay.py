@@ -76,3 +76,18 @@ def test_reconnect_repeats(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = sorted(tuple(r) for r in rl.reconnect_repeats(df).collect())
     assert got == [("f", 3, 1), ("f", 6, 1)]
+
+
+def test_zone_audit_needs_text_time(spark, tmp_path):
+    from feedlens.plans import archive as plans_archive
+    msg_text = json.dumps({"event": {"time": "Tue Apr 07 11:33:30 CET 2026"}})
+    msg_number = json.dumps({"event": {"time": 1775561610000}})
+    rows = [("results/feed.us/a.json", _line(msg_text)),
+            ("results/feed.us/a.json", _line(msg_number)),
+            ("results/feed.programming/b.json", _line(msg_text))]
+    spark.createDataFrame(rows, "file_path string, line string").write.parquet(
+        str(tmp_path / "archive_lines.parquet"))
+    got = sorted(tuple(r) for r in plans_archive.archive_time_zone_audit(spark, str(tmp_path))
+                 .collect())
+    assert got == [("results/feed.programming/b.json", "CET", 1, 1),
+                   ("results/feed.us/a.json", "CET", 1, 1)]
