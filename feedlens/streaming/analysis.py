@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from feedlens.functions.messages import keyed_messages
@@ -146,17 +146,17 @@ def flush_open_windows(spark: SparkSession, paths: AnalysisPaths, cities_topic:
 
 def published_messages(spark: SparkSession, paths: AnalysisPaths) -> DataFrame:
     """Everything the job published to its table sink, flushed windows included."""
-    out = sc.read_batches(spark, paths.output, None) if _exists(spark, paths.output) \
-        else spark.createDataFrame([], MESSAGE_SCHEMA)
-    if _exists(spark, paths.flush):
-        out = out.unionByName(spark.read.schema(MESSAGE_SCHEMA).parquet(paths.flush))
-    return out.select("out_topic", "msg_key", "value")
+    full = StructType(MESSAGE_SCHEMA.fields + [StructField(sc.BATCH_COL, LongType())])
+    out = _read_or_empty(spark, paths.output, full).drop(sc.BATCH_COL)
+    flushed = _read_or_empty(spark, paths.flush, MESSAGE_SCHEMA)
+    return out.unionByName(flushed).select("out_topic", "msg_key", "value")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:  # nothing was written there
+        return spark.createDataFrame([], schema)
 
 
 def main(argv: list[str] | None = None) -> int:
