@@ -132,12 +132,20 @@ def latest_snapshot(spark: SparkSession, output: str, schema: StructType) -> Dat
 
 def start_watermarked_city_windows(stream: DataFrame, table: str, checkpoint: str,
                                    delay: str = "1 minute", trigger: dict | None = None):
-    """Record-time city windows, each emitted once when the watermark passes its end."""
-    rows = counting_rows(parse_feed(stream)).select("record_ts", "group_city")
-    windows = (rows.withWatermark("record_ts", delay)
-               .groupBy(F.window("record_ts", "1 minute").alias("w"))
+    """Record-time city windows, each emitted once when the watermark passes its end.
+
+    Two chained streaming aggregations: rows are first reduced to distinct
+    (window, city) pairs, then gathered per window, so a busy minute is spread
+    over state partitions by city before its set is built. Rows later than
+    the watermark are dropped by the first aggregation.
+    """
+    rows = (counting_rows(parse_feed(stream)).select("record_ts", "group_city")
+            .withWatermark("record_ts", delay))
+    pairs = rows.groupBy(F.window("record_ts", "1 minute").alias("w"), "group_city").agg(
+        F.max("record_ts").alias("latest"))
+    windows = (pairs.groupBy(F.window(F.window_time("w"), "1 minute").alias("w"))
                .agg(F.array_sort(F.collect_set("group_city")).alias("cities"),
-                    F.max("record_ts").alias("latest_record_ts"))
+                    F.max("latest").alias("latest_record_ts"))
                .select(F.col("w.start").alias("window_start"), *calendar_label(F.col("w.start")),
                        "cities", "latest_record_ts"))
     writer = (windows.writeStream.format("parquet").outputMode("append")
