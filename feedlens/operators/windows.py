@@ -51,14 +51,17 @@ def set_per_key(rows: DataFrame, keys: list[str], value: str, out: str = "cities
 
 
 def city_windows(parsed: DataFrame, time_col: str = "arrival_ts", us_only: bool = False,
-                 label_col: str = "latest_record_ts") -> DataFrame:
+                 label_col: str = "latest_record_ts", where: Column | None = None) -> DataFrame:
     """One row per one-minute window of ``time_col`` with at least one counting row.
 
     ``label_col`` picks the timestamp the calendar label is taken from: the
     latest record time for arrival windows (so labels can repeat), the window
-    start for record-time windows.
+    start for record-time windows. ``where`` narrows the counting rows further.
     """
-    rows = counting_rows(parsed, us_only).select(
+    counted = counting_rows(parsed, us_only)
+    if where is not None:
+        counted = counted.where(where)
+    rows = counted.select(
         minute_start(F.col(time_col)).alias("window_start"), "group_city", "record_ts")
     agg = set_per_key(rows, ["window_start"], "group_city",
                       maxes={"latest_record_ts": "record_ts"})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.messages import keyed_messages
 from feedlens.functions.timefmt import minute_start
 from feedlens.operators import windows as wn
+from feedlens.operators.feeds import topic_ok
 from feedlens.plans.common import parsed_feed
 
 
@@ -26,6 +27,16 @@ def city_windows_us_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wn.city_windows(parsed_feed(spark, tables_dir), "arrival_ts", us_only=True)
 
 
+def programming_city_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival-minute city windows over the rows the programming feed publishes.
+
+    Where programming events are announced, minute by minute: the distinct
+    cities of rows that reach the programming event feed, labelled like the
+    worldwide windows.
+    """
+    return wn.city_windows(parsed_feed(spark, tables_dir), "arrival_ts", where=topic_ok())
+
+
 def city_windows_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cities in five-minute arrival windows sliding every minute."""
     return wn.sliding_city_windows(parsed_feed(spark, tables_dir))

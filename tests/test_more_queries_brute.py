@@ -308,3 +308,18 @@ def test_relay_backfill(spark, tables):
     got = collections.Counter((r.file_name, r.line_no, tuple(r.event)) + tuple(r)[3:]
                               for r in relay.relay_backfill_us_feed(spark, tables).collect())
     assert got == want
+
+
+def test_programming_city_windows(spark, tables, rows):
+    want = collections.defaultdict(lambda: [set(), None])
+    for r in rows:
+        if brute.programming_row(r["p"]) is None:
+            continue
+        m = _trunc(r["arrival_ts"], "m")
+        want[m][0].add(r["p"]["group_city"])
+        rt = _utc(r["record_ts"])
+        want[m][1] = rt if want[m][1] is None or rt > want[m][1] else want[m][1]
+    got = {r.window_start: (r.cities, r.latest_record_ts, r.month)
+           for r in windows.programming_city_windows(spark, tables).collect()}
+    assert got == {m: (sorted(c, key=lambda s: s.encode("utf-8")), t, t.month - 1)
+                   for m, (c, t) in want.items()}
