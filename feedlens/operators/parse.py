@@ -23,9 +23,10 @@ PARSED_COLUMNS = [
 def parse_feed(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed payload columns; rows without a document get nulls.
 
-    The parse sits behind a one-element ``explode``, which Catalyst cannot
-    inline through: without that fence, filter pushdown and JSON column
-    pruning would copy the ``from_json`` call into every consumer.
+    The parse and the document flag each sit behind a one-element
+    ``explode``, which Catalyst cannot inline through: without those fences,
+    filter pushdown and column collapsing would copy the ``from_json`` calls
+    into every consumer.
     """
     value = F.col(value_col)
     staged = df.withColumn("_doc", F.explode(F.array(jsondoc.parse_document(value))))
@@ -36,7 +37,9 @@ def parse_feed(df: DataFrame, value_col: str = "value") -> DataFrame:
     def part(c):
         return F.when(F.col("has_document"), c)
 
-    staged = staged.withColumn("has_document", ok)
+    # Fenced the same way, so the syntax gate runs at most once per row
+    # instead of once per column that consults the flag.
+    staged = staged.withColumn("has_document", F.explode(F.array(ok)))
     time_text = part(event["time"])
     return (staged.select(
         *[c for c in df.columns],
