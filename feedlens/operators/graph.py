@@ -30,27 +30,43 @@ def cooccurrence_edges(group_names: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label each node with the least node of its component (min-label propagation).
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the least node of its component.
 
-    ``nodes`` has column ``name``; ``edges`` has ``a`` and ``b``. Each round
-    gives every node the least label among itself and its neighbours; the
-    labels are checkpointed each round and the loop stops when a round
-    changes none of them.
+    ``nodes`` has column ``name``; ``edges`` has ``a`` and ``b``. A node without
+    edges is its own component.
     """
-    both = edges.select("a", "b").unionByName(
-        edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("name", F.col("name").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = (both.join(labels.withColumnRenamed("name", "b"), "b")
-               .groupBy("a").agg(F.min("label").alias("nl")))
-        new = (labels.join(nbr.withColumnRenamed("a", "name"), "name", "left")
-               .select("name", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("moved"))).checkpoint()
-        labels = new.select("name", "label")
-        if new.where("moved").isEmpty():
-            break
-    return labels
+    labels = component_labels(edges)
+    return nodes.join(labels, "name", "left").select("name", F.coalesce("label", "name").alias("label"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``name, label`` for each node on an edge: the least node of its component.
+
+    Each round first links a node's greater neighbours to its least neighbour,
+    then its lesser ones, which keeps components whole and turns them into stars
+    in a number of rounds that grows with the logarithm of their size. It ends
+    when a round changes no edge. Neighbours are never collected, so a node may
+    have any number of them.
+    """
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    links = (edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = None
+    while (now := state(links)) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("n")).select("a", F.least("a", "n").alias("least"))
+        up = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+              .distinct())
+        least = up.groupBy("a").agg(F.min("b").alias("least"))
+        links = (up.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint())
+    roots = links.select(F.col("b").alias("name")).distinct()
+    return links.select(F.col("a").alias("name"), F.col("b").alias("label")).unionByName(
+        roots.withColumn("label", F.col("name")))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
