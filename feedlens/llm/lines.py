@@ -56,8 +56,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .where(F.size("lines") > 0).dropDuplicates(["key"]).checkpoint())
     runs, selected = fingerprints(F.col("lines"), min_words)
     marks = (lined.select("key", runs.alias("runs"))
-             .select("key", F.explode(F.filter("runs", lambda x, i: selected(x, i, F.col("runs")))).alias("mark"))
-             .select("key", "mark.place", F.col("mark.run.hash").alias("hash")))
+             .select("key", F.explode_outer(F.filter("runs", lambda x, i: selected(x, i, F.col("runs")))).alias("mark"))
+             .where("mark is not null").select("key", "mark.place", F.col("mark.run.hash").alias("hash")))
     first = (marks.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("hash", "first"))
     repeats = (marks.join(first, "hash").where(F.struct("key", "place") > F.col("first"))

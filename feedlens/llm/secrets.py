@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.texts import row_key
 
-ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: The looks ahead and behind change no match; they spare the search most of the places in a text.
+ASSIGN = r"""(?=[PSTApsta])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
-HEX = r"[0-9a-f]{24,}"
+HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 #: Credentials that are reported on their own: pattern, and what a match needs besides.
 STRONG = {
     "assign": (ASSIGN, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 6),
@@ -20,25 +21,30 @@ STRONG = {
 }
 #: Parts that are harmless alone: an account name, a service address, an unnamed key.
 WEAK = {
-    "endpoint": r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s\"'<>]{4,}",
-    "account": r"""(?i:username|user_?id|user|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}""",
-    "opaque": r"[A-Za-z0-9+/]{32,}={0,2}",
+    "endpoint": r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s\"'<>]{4,}",
+    "account": r"""(?=[ULACulac])(?i:username|user_?id|user|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}""",
+    "opaque": r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}",
 }
 #: A blank line ends a scope. Strong patterns come first, so weak parts never lie inside a strong one.
 BREAK = r"\n[\x20\t\r]*\n"
-PARTS = "|".join([BREAK, ASSIGN, ACCESS, r"[0-9a-f]{24,}", WEAK["endpoint"], WEAK["account"], WEAK["opaque"]])
+PARTS = "|".join([BREAK, ASSIGN, ACCESS, HEX, WEAK["endpoint"], WEAK["account"], WEAK["opaque"]])
+#: Texts without any weak part need no search for all parts.
+ANY_WEAK = "://|" + WEAK["account"] + "|" + WEAK["opaque"]
 #: What each kind can stand for in a set of credentials.
 ROLES = {"access": "name", "account": "name", "assign": "key", "hex": "key", "opaque": "key", "endpoint": "place"}
 KINDS = [*STRONG, *WEAK]
 
 
-def matches(text: Column, kind: str, pattern: str) -> Column:
-    """An array with each match of a pattern, its number, and the characters since the match before."""
+def matches(text: Column, kind: str, pattern: str, test: str | None = None) -> Column:
+    """An array with each match of a pattern, its number, and the characters since the match before.
+
+    ``test`` is a simpler pattern that every text worth searching has.
+    """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     zipped = F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda x, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("number"), x["gap"].alias("gap"), x["hit"].alias("hit")))
-    return F.when(text.rlike(pattern), F.filter(zipped, lambda x: x["hit"].isNotNull()))
+    return F.when(text.rlike(test or pattern), F.filter(zipped, lambda x: x["hit"].isNotNull()))
 
 
 def weak_kind(hit: Column) -> Column:
@@ -67,12 +73,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     none = F.array().cast("array<struct<kind:string,number:int,gap:int,hit:string>>")
-    arrays = [matches(text, kind, pattern) for kind, (pattern, _) in STRONG.items()] + [matches(text, "part", PARTS)]
-    # The row itself travels along, for texts without a match and for repeated rows.
+    arrays = [matches(text, kind, pattern) for kind, (pattern, _) in STRONG.items()] + [matches(text, "part", PARTS, ANY_WEAK)]
+    # The row itself travels along, for texts without a match and for repeated rows. (An outer explode,
+    # because Spark would search each text once more to test beforehand that the array isn't empty.)
     row = F.array(F.struct(F.lit("row").alias("kind"), F.lit(0).alias("number"), F.lit(0).alias("gap"),
                            F.lit("").alias("hit")))
     parts = (docs.select(row_key(id_col, text_col).alias("key"),
-                         F.explode(F.concat(row, *[F.coalesce(a, none) for a in arrays])).alias("part"))
+                         F.explode_outer(F.concat(row, *[F.coalesce(a, none) for a in arrays])).alias("part"))
              .select("key", "part.*").repartition("key")
              .groupBy("key", "kind", "number")
              .agg(F.first("gap").alias("gap"), F.first("hit").alias("hit"), F.count("*").alias("times")))
