@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField
 
-from feedlens.llm.sampling import in_fold
+from feedlens.llm.sampling import among_least, hash_place, in_fold
 from feedlens.llm.texts import keep_texts, map_texts
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -104,9 +104,11 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
                         & ~in_fold(id_col, folds, held_out))
-    order = [F.xxhash64(id_col), F.col(id_col)]
-    ranked = usable.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.row_number().over(
-        Window.partitionBy(lang_col).orderBy(*order)).alias("rank")).where(F.col("rank") <= per_language)
+    ids = usable.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("texts"))
+    by_hash = Window.partitionBy("lang").orderBy(hash_place("id"), "id")
+    ranked = (ids.join(sizes, "lang").where(among_least("id", F.lit(per_language), F.col("texts")))
+              .select("id", "lang", F.row_number().over(by_hash).alias("rank")).where(F.col("rank") <= per_language))
     chosen = ranked.orderBy("rank", "lang").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sample = map_texts(texts.join(F.broadcast(chosen), "id"),

@@ -90,7 +90,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Two texts are linked if turning one into the other takes edits of at most
     20% of the longer one's words (``similarity`` 0.8); classes are the connected
     groups of links, named by their least key. Candidates share an Order MinHash
-    value over runs of ``k`` words. In each group of texts with a common value,
+    value over runs of ``k`` words: practically all texts with 80% of their runs
+    in common do, and about half of those with a quarter in common. In each group of texts with a common value,
     all are aligned with two of them, the least and the greatest by a hash of
     their key, so a group of any size gives a number of pairs in proportion.
 
