@@ -6,25 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def linear_trend_forecast(counts: DataFrame, key: str, start: Column, history_minutes: int,
+def linear_trend_forecast(counts: DataFrame, key: str, end: Column, history_minutes: int,
                           horizon_minutes: int) -> DataFrame:
-    """Forecast ``n`` per key for the minutes after a history window.
+    """Forecast ``n`` per key for the minutes from ``end`` on.
 
-    ``counts`` holds (key, m, n) for minutes ``m`` of the history window that
-    begins at ``start`` (a timestamp column or literal); missing minutes count
-    as zero. A least-squares line through each key's history, floored at
-    zero, gives one row per key and future minute. Keys with a flat history
-    get their mean.
+    ``counts`` holds (key, m, n); the ``history_minutes`` minutes before ``end``
+    are the history, and minutes without a row count as zero. A least-squares
+    line through each key's history, floored at zero, gives one row per key and
+    future minute. Two sums per key determine the line, so the zeros need no rows.
+    Keys without any count in the history have no forecast.
     """
-    keys = counts.select(key).distinct()
-    grid = keys.select(key, F.explode(F.sequence(F.lit(0), F.lit(history_minutes - 1)))
-                       .alias("i")).withColumn("m", start + F.make_dt_interval(mins=F.col("i")))
-    series = grid.join(counts.select(key, "m", "n"), [key, "m"], "left").fillna(0, ["n"])
-    fit = series.groupBy(key).agg(
-        F.regr_slope("n", "i").alias("slope"), F.regr_intercept("n", "i").alias("intercept"),
-        F.avg("n").alias("mean"))
-    future = fit.select(key, "slope", "intercept", "mean", F.explode(F.sequence(
-        F.lit(history_minutes), F.lit(history_minutes + horizon_minutes - 1))).alias("i"))
-    level = F.coalesce(F.col("intercept") + F.col("slope") * F.col("i"), F.col("mean"))
-    return future.select(key, (start + F.make_dt_interval(mins=F.col("i"))).alias("minute_start"),
+    n = history_minutes
+    place = F.timestamp_diff("MINUTE", end, F.col("m")) + n
+    total, moment = F.sum("n"), F.sum(F.col("n") * F.col("i"))
+    slope = (moment - total * (n - 1) / 2) / (n * (n * n - 1) / 12) if n > 1 else F.lit(0.0)
+    lines = (counts.withColumn("i", place).where((F.col("i") >= 0) & (F.col("i") < n))
+             .groupBy(key).agg((total / n).alias("mean"), slope.alias("slope")))
+    future = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon_minutes - 1))).alias("ahead"))
+    level = F.col("mean") + F.col("slope") * (F.col("ahead") + (n + 1) / 2)
+    return future.select(key, (end + F.make_dt_interval(mins=F.col("ahead"))).alias("minute_start"),
                          F.greatest(level, F.lit(0.0)).alias("forecast_records"))

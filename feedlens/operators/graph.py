@@ -110,7 +110,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                      .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
             scores = new
             if delta is None or delta <= tol:
-                break
+                return scores.select(F.col("name").alias("topic_name"), "score")
         else:
             scores = new
-    return scores.select(F.col("name").alias("topic_name"), "score")
+    raise RuntimeError(f"scores still moved by more than {tol} after {max_rounds} rounds")

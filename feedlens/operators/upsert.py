@@ -1,10 +1,16 @@
-"""Keyed upserts into a stored Parquet table, one delivery at a time.
+"""Stored tables kept current by merging deliveries.
 
-The table is partitioned by a hash bucket of the key. A delivery rewrites only
-the buckets it touches (dynamic partition overwrite). Every stored row keeps
-the id of the last delivery merged into it, and deliveries are applied in id
-order, so applying a delivery again is skipped row by row: a replay after a
-crash, or a repeated delivery, changes nothing.
+A table's folder holds
+
+- ``deliveries``: the reduced rows of each delivery, in a folder named by its id
+  (for hourly deliveries, their hour). A delivery that comes again replaces its
+  own folder, and no other data is touched;
+- ``table``: numbered versions of the merged table;
+- ``merged``: for each version, the deliveries in it. It is written last, so a
+  version without it was interrupted and is not read.
+
+``merge`` must give one row per key and work in any order, so late, repeated and
+reversed deliveries lead to the same table.
 """
 
 from __future__ import annotations
@@ -14,46 +20,42 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_key_bucket"
-LAST = "_last_delivery"
+from feedlens.sources.tables import read_if_there
+
+DELIVERY = "delivery_id"
+_MERGED = f"{DELIVERY} string, version long"
+
+
+def deliver(rows: DataFrame, root: str) -> None:
+    """Store deliveries: rows with their delivery's id in column ``delivery_id``."""
+    (rows.withColumn(DELIVERY, F.col(DELIVERY).cast("string")).repartition(DELIVERY, F.spark_partition_id())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DELIVERY)
+     .parquet(f"{root}/deliveries"))
 
 
-def _bucket(key: list[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n_buckets))
+def _latest(spark: SparkSession, root: str) -> int:
+    merged = read_if_there(spark, f"{root}/merged", _MERGED)
+    return merged.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
 
-def upsert(spark: SparkSession, table_path: str, delivery: DataFrame, key: list[str],
-           merge: Callable[[DataFrame], DataFrame], delivery_id: int,
-           n_buckets: int = 16) -> None:
-    """Merge one delivery's rows (already in the stored schema) into the table.
+def merge_deliveries(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the deliveries that the table lacks into a new version of it.
 
-    ``merge`` turns a union of stored rows and delivery rows into one row per
-    key; it must be associative and commutative.
+    Run it at intervals: the table is rewritten once for all deliveries since.
     """
-    incoming = (delivery.withColumn(LAST, F.lit(delivery_id).cast("long"))
-                .withColumn(BUCKET, _bucket(key, n_buckets)))
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:  # first delivery: no table yet
-        stored = None
-    if stored is None:
-        merged = merge(incoming.drop(BUCKET)).withColumn(LAST, F.lit(delivery_id).cast("long"))
-    else:
-        touched = incoming.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi")
-        applied = old.where(F.col(LAST) >= delivery_id).select(*key)
-        fresh = incoming.join(applied, key, "left_anti")
-        keys_fresh = fresh.select(*key).distinct()
-        changed = old.join(keys_fresh, key, "left_semi").drop(BUCKET)
-        unchanged = old.join(keys_fresh, key, "left_anti").drop(BUCKET)
-        merged_changed = merge(changed.drop(LAST).unionByName(
-            fresh.drop(BUCKET, LAST), allowMissingColumns=False)).withColumn(
-            LAST, F.lit(delivery_id).cast("long"))
-        merged = unchanged.unionByName(merged_changed)
-    out = merged.withColumn(BUCKET, _bucket(key, n_buckets)).checkpoint()
-    (out.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path))
-
-
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(BUCKET, LAST)
+    version = _latest(spark, root)
+    merged = read_if_there(spark, f"{root}/merged", _MERGED).where(F.col("version") == version).select(DELIVERY)
+    stored = spark.read.parquet(f"{root}/deliveries").withColumn(
+        DELIVERY, F.col(DELIVERY).cast("string"))
+    new = stored.join(merged, DELIVERY, "left_anti")
+    ids = new.select(DELIVERY).distinct().checkpoint()
+    rows = new.drop(DELIVERY)
+    if version:
+        rows = spark.read.parquet(f"{root}/table/version={version}").unionByName(rows)
+    merge(rows).write.mode("overwrite").parquet(f"{root}/table/version={version + 1}")
+    (merged.unionByName(ids).distinct().coalesce(1).write.mode("overwrite")
+     .parquet(f"{root}/merged/version={version + 1}"))
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/table/version={_latest(spark, root)}")

@@ -32,24 +32,11 @@ def event_reschedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- deliveries -------------------------------------------------------------
 
-DELIVERY = "_delivery"
-
-
-def _apply_hourly(spark: SparkSession, parsed: DataFrame, table: str, key: list[str],
-                  prepare, merge) -> None:
-    """Upsert the feed into ``table`` one arrival hour (one delivery) at a time.
-
-    All deliveries are reduced to one row per (delivery, key) in a single
-    pass and checkpointed; each upsert then reads only its delivery's rows.
-    Only the list of hours (one value per hour of the span) reaches the
-    driver, to order the upserts.
-    """
-    tagged = parsed.withColumn(DELIVERY, hour_start(F.col("arrival_ts")))
-    reduced = prepare(tagged, [DELIVERY]).checkpoint()
-    hours = [r[0] for r in reduced.select(DELIVERY).distinct().orderBy(DELIVERY).collect()]
-    for i, start in enumerate(hours):
-        rows = reduced.where(F.col(DELIVERY) == F.lit(start)).drop(DELIVERY)
-        up.upsert(spark, table, rows, key, merge, i)
+def _apply_hourly(spark: SparkSession, parsed: DataFrame, table: str, prepare, merge) -> None:
+    """Store the feed's arrival hours as deliveries, reduced to one row per key, and merge them."""
+    tagged = parsed.withColumn(up.DELIVERY, F.date_format(hour_start(F.col("arrival_ts")), "yyyy-MM-dd'T'HH"))
+    up.deliver(prepare(tagged, [up.DELIVERY]), table)
+    up.merge_deliveries(spark, table, merge)
 
 
 # -- latest event versions ------------------------------------------------------
@@ -74,7 +61,7 @@ def event_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An events table upserted hour by hour with each event's latest version."""
     parsed = parsed_feed(spark, tables_dir)
     table = run_dir(spark, "event_latest_version")
-    _apply_hourly(spark, parsed, table, ["event_id"], _event_rows, _merge_events)
+    _apply_hourly(spark, parsed, table, _event_rows, _merge_events)
     t = up.read_table(spark, table)
     return t.select("event_id", "latest.event_name", "latest.event_time_ms", "latest.group_id",
                     "latest.record_ts", F.col("n_records").cast("bigint"),
@@ -111,7 +98,7 @@ def group_directory_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A group directory upserted hour by hour with each group's latest details."""
     parsed = parsed_feed(spark, tables_dir)
     table = run_dir(spark, "group_directory")
-    _apply_hourly(spark, parsed, table, ["group_id"], _group_rows, _merge_groups)
+    _apply_hourly(spark, parsed, table, _group_rows, _merge_groups)
     t = up.read_table(spark, table)
     return t.select("group_id", *[F.col(f"latest.{c}").alias(c) for c in _GROUP_FIELDS],
                     "first_seen_ts", "last_seen_ts", F.col("n_records").cast("bigint"))
@@ -140,7 +127,7 @@ def city_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record-time city windows kept current by merging each hourly delivery."""
     parsed = parsed_feed(spark, tables_dir)
     table = run_dir(spark, "city_window_upsert")
-    _apply_hourly(spark, parsed, table, ["window_start"], _window_rows, _merge_windows)
+    _apply_hourly(spark, parsed, table, _window_rows, _merge_windows)
     t = up.read_table(spark, table)
     return t.select("window_start", F.array_sort("cities").alias("cities"), "latest_record_ts",
                     F.col("n_deliveries").cast("int"))

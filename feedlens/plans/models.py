@@ -29,7 +29,7 @@ def group_text_tokens(parsed: DataFrame) -> DataFrame:
     docs = parsed.where(F.col("has_document") & F.col("group_id").isNotNull())
     text = F.concat_ws(" ", F.coalesce("group_name", F.lit("")), F.coalesce("event_name", F.lit("")))
     words = docs.select("group_id", F.explode(F.split(F.lower(text), _WORD)).alias("w"))
-    pairs = words.where(F.length("w") > 1).distinct()
+    pairs = words.where(F.length("w") > 0).distinct()
     return pairs.groupBy("group_id").agg(F.collect_set("w").alias("words"))
 
 
@@ -48,7 +48,7 @@ def programming_group_classifier(spark: SparkSession, tables_dir: str,
     labelled = latest.select("group_id", is_programming(F.col("topic_names")).cast("int")
                              .alias("label"))
     examples = labelled.join(group_text_tokens(parsed), "group_id", "left").withColumn(
-        "words", F.coalesce("words", F.array().cast("array<string>")))
+        "words", F.coalesce("words", F.array().cast("array<string>"))).checkpoint()
     held = F.substring(F.col("group_id"), -1, 1).isin(*holdout_digits)
     train = examples.where(~held)
     test = examples.where(held)
@@ -68,17 +68,17 @@ def minute_volume_forecast(spark: SparkSession, tables_dir: str, history_minutes
                            horizon_minutes: int = 60) -> DataFrame:
     """Per country: a linear-trend forecast of arrivals per minute for the next hour.
 
-    The last ``history_minutes`` minutes before the feed's latest arrival
-    minute form each country's history (minutes without records count as 0);
-    a least-squares line through it, floored at zero, gives the forecast for
-    each of the following ``horizon_minutes`` minutes.
+    The last ``history_minutes`` full minutes of the feed form each country's
+    history (minutes without records count as 0); the minute in which the feed
+    ends is left out. A least-squares line through it, floored at zero, gives
+    the forecast for each of the ``horizon_minutes`` minutes that follow.
+    Countries are compared in lower case without outer spaces; records without
+    one are forecast together, under a null country.
     """
     parsed = parsed_feed(spark, tables_dir).where("has_document")
-    recs = distinct_records(parsed.select(*RECORD_KEY, "arrival_ts", "group_country"))
-    recs = recs.withColumn("m", minute_start(F.col("arrival_ts")))
-    end = recs.select(F.max("m")).scalar()
-    start = end - F.expr(f"INTERVAL {history_minutes - 1} MINUTES")
-    counts = (recs.where(F.col("m") >= start).groupBy("group_country", "m")
-              .agg(F.count(F.lit(1)).alias("n")))
-    return linear_trend_forecast(counts, "group_country", start, history_minutes,
-                                 horizon_minutes)
+    recs = distinct_records(parsed.select(
+        *RECORD_KEY, "arrival_ts", F.lower(F.trim("group_country")).alias("group_country")))
+    counts = (recs.groupBy("group_country", minute_start(F.col("arrival_ts")).alias("m"))
+              .agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    end = counts.select(F.max("m")).scalar()
+    return linear_trend_forecast(counts, "group_country", end, history_minutes, horizon_minutes)

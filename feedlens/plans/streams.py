@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from feedlens.operators.parse import parse_feed
+from feedlens.operators.windows import counting_rows
 from feedlens.session import run_dir, use_utc
 from feedlens.sources.streams import table_stream
 from feedlens.sources.tables import FEED_SCHEMA, read_feed
 from feedlens.streaming import analysis as an
 from feedlens.streaming import archive as arc
 from feedlens.streaming import stateful as st
-from feedlens.streaming.common import run_to_end
+from feedlens.streaming.common import read_batches_with_id, run_to_end
 
 # Result topics the analysis job publishes to: US, cities, programming.
 RESULT_TOPICS = ["feed.us", "feed.cities", "feed.programming"]
@@ -67,21 +68,13 @@ _EVENT_FIRST = StructType([
 def streaming_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event emitted once, for its first announcement, as the feed streams."""
     root = run_dir(spark, "event_dedup")
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        docs = parse_feed(batch).where(F.col("has_document") & F.col("event_id").isNotNull())
-        return docs.select("event_id", "event_name", "event_time_ms", "group_id",
-                           F.col("arrival_ts").alias("first_arrival_ts"), "topic",
-                           "kafka_partition", "kafka_offset")
-
-    q = st.start_first_per_key(
-        _feed_stream(spark, tables_dir), prepare, "event_id",
-        ["first_arrival_ts", "topic", "kafka_partition", "kafka_offset"],
-        ["event_id", "event_name", "event_time_ms", "group_id", "first_arrival_ts"],
-        _EVENT_FIRST, f"{root}/events", f"{root}/checkpoint")
-    run_to_end(q)
-    return spark.read.schema(StructType(_EVENT_FIRST.fields + [
-        StructField("batch_id", LongType())])).parquet(f"{root}/events").drop("batch_id")
+    rows = parse_feed(_feed_stream(spark, tables_dir)).where(
+        F.col("has_document") & F.col("event_id").isNotNull()).withColumn(
+        "first_arrival_ts", F.col("arrival_ts"))
+    run_to_end(st.start_first_per_key(
+        rows, "event_id", ["first_arrival_ts", "topic", "kafka_partition", "kafka_offset"], _EVENT_FIRST,
+        f"{root}/events", f"{root}/checkpoint"))
+    return read_batches_with_id(spark, f"{root}/events", _EVENT_FIRST).drop("batch_id")
 
 
 def streaming_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +85,21 @@ def streaming_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.latest_snapshot(spark, f"{root}/table", agg.schema)
 
 
+_CITY_FIRST = StructType([
+    StructField("city", StringType()), StructField("first_arrival_ts", TimestampType()),
+    StructField("first_record_ts", TimestampType()),
+])
+
+
 def city_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first arrival of every distinct city, kept as the feed streams."""
+    """Each distinct city emitted once, with its first arrival, as the feed streams."""
     root = run_dir(spark, "city_first_seen")
-    agg = st.city_first_arrivals(_feed_stream(spark, tables_dir))
-    run_to_end(st.start_keyed_table(agg, "city", f"{root}/table", f"{root}/checkpoint"))
-    return st.latest_snapshot(spark, f"{root}/table", agg.schema)
+    rows = counting_rows(parse_feed(_feed_stream(spark, tables_dir))).select(
+        F.col("group_city").alias("city"), F.col("arrival_ts").alias("first_arrival_ts"),
+        F.col("record_ts").alias("first_record_ts"))
+    run_to_end(st.start_first_per_key(rows, "city", ["first_arrival_ts", "first_record_ts"], _CITY_FIRST,
+                                      f"{root}/cities", f"{root}/checkpoint"))
+    return read_batches_with_id(spark, f"{root}/cities", _CITY_FIRST).drop("batch_id")
 
 
 def city_windows_watermarked_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -36,19 +37,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+#: Session setting: the number of partitions to deal scans over. Unset, a scan keeps its splits. It
+#: helps where a small table is stored as one row group and would be parsed by one core.
+SCAN_PARTITIONS = "spark.feedlens.scanPartitions"
 
-    A small table stored as one Parquet row group is scanned by one task,
-    which would leave the JSON parse on one core. Such a scan is spread
-    round-robin; a large input already has a split per block and passes
-    through unchanged, without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows over as many partitions as the session asks for, if it does."""
+    n = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(n)) if n else df
+
+
+def read_if_there(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet rows at a path, or none if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,

@@ -25,7 +25,7 @@ from feedlens.functions.timefmt import calendar_label, minute_start
 from feedlens.operators import feeds as fd
 from feedlens.operators.parse import parse_feed
 from feedlens.operators.windows import counting_rows, set_per_key
-from feedlens.sources.tables import spread
+from feedlens.sources.tables import read_if_there, spread
 from feedlens.streaming import common as sc
 
 MESSAGE_SCHEMA = StructType([
@@ -40,10 +40,10 @@ OPEN_WINDOW_SCHEMA = StructType([
     StructField("latest_record_ts", TimestampType()),
 ])
 
-USAGE = """Usage: analysis <brokers> <inputTopic> <outputTopics>
-  <brokers> is a list of one or more Kafka brokers
-  <inputTopic> is the feed topic to read
-  <outputTopics> is a comma-separated list of output topics: US, cities, programming"""
+USAGE = """usage: analysis BROKERS FEED_TOPIC US_TOPIC,CITIES_TOPIC,PROGRAMMING_TOPIC
+
+Reads announcements from FEED_TOPIC and publishes three topics, named in this order: US events,
+the cities of each minute, and programming events. BROKERS lists host:port pairs with commas."""
 
 
 _OUTPUT_INPUTS = ["arrival_ts", "record_ts", "has_document", "event_name", "event_id",
@@ -147,18 +147,11 @@ def flush_open_windows(spark: SparkSession, paths: AnalysisPaths, cities_topic:
 def published_messages(spark: SparkSession, paths: AnalysisPaths) -> DataFrame:
     """Everything the job published to its table sink, flushed windows included."""
     full = StructType(MESSAGE_SCHEMA.fields + [StructField(sc.BATCH_COL, LongType())])
-    out = _read_or_empty(spark, paths.output, full).drop(sc.BATCH_COL)
-    flushed = _read_or_empty(spark, paths.flush, MESSAGE_SCHEMA)
+    out = read_if_there(spark, paths.output, full).drop(sc.BATCH_COL)
+    flushed = read_if_there(spark, paths.flush, MESSAGE_SCHEMA)
     return out.unionByName(flushed).select("out_topic", "msg_key", "value")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing was written there
-        return spark.createDataFrame([], schema)
-
-
 def main(argv: list[str] | None = None) -> int:
     """Command line: read a Kafka topic and publish to three topics."""
     args = sys.argv[1:] if argv is None else argv

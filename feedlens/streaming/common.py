@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from feedlens.sources.tables import read_if_there
+
 BATCH_COL = "batch_id"
 
 
@@ -31,47 +32,16 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(batch_dir(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All rows written by write_batch, without the batch column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.parquet(root)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COL)
-
-
 def previous_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """Rows the previous micro-batch wrote, or none for the first batch.
+    """Rows the micro-batch before this one wrote; none for the first.
 
-    Micro-batch ids are consecutive, so the previous batch's folder is read
-    directly; the cost does not grow with the number of earlier batches. If
-    that folder is missing (a batch that wrote nothing), the latest earlier
-    one is used.
+    Each batch writes its folder, empty or not, so a missing one is an error.
     """
     if batch_id <= 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(batch_dir(root, batch_id - 1))
-    except Exception:
-        state = read_batches_with_id(spark, root, schema)
-        last = state.where(F.col(BATCH_COL) < batch_id).select(F.max(BATCH_COL)).scalar()
-        return state.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
-
-
-def committed_batches(spark: SparkSession, root: str, below: int, schema) -> DataFrame:
-    """Rows of batches before ``below``: the state a replayed batch must see."""
-    df = read_batches_with_id(spark, root, schema)
-    return df.where(F.col(BATCH_COL) < below).drop(BATCH_COL)
+    return spark.read.schema(schema).parquet(batch_dir(root, batch_id - 1))
 
 
 def read_batches_with_id(spark: SparkSession, root: str, schema) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], full)
+    """All rows written by write_batch, with their batch's id."""
+    return read_if_there(spark, root, StructType([*schema.fields, StructField(BATCH_COL, LongType())]))

@@ -1,10 +1,8 @@
 """Stateful feed streams: landing, replay removal, first sightings, running counts.
 
 Built-in state (dropDuplicates, streaming aggregation, watermarked windows)
-lives in the query's checkpoint. Where a result must be the least row by an
-ordering within a micro-batch, the job picks that row with an aggregation
-inside ``foreachBatch`` and keeps the keys already emitted as a table beside
-the checkpoint, one folder per batch id.
+lives in the query's checkpoint; results handed over by ``foreachBatch`` go to
+one folder per batch id, so a repeated batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql.types import StructType
 from feedlens.functions.timefmt import calendar_label
 from feedlens.operators.parse import parse_feed
 from feedlens.operators.windows import counting_rows
-from feedlens.sources.tables import RECORD_KEY, spread
+from feedlens.sources.tables import RECORD_KEY
 from feedlens.streaming import common as sc
 
 ENVELOPE = ["topic", "kafka_partition", "kafka_offset", "record_ts", "arrival_ts", "msg_key",
@@ -62,28 +60,27 @@ def start_replay_dedup(stream: DataFrame, table: str, checkpoint: str,
     return sc.start(writer, trigger)
 
 
-def start_first_per_key(stream: DataFrame, prepare, key: str, order: list[str],
-                        columns: list[str], out_schema: StructType, output: str,
-                        checkpoint: str, trigger: dict | None = None):
+def start_first_per_key(rows: DataFrame, key: str, order: list[str], out_schema: StructType,
+                        output: str, checkpoint: str, trigger: dict | None = None):
     """Emit, once per key, the row least by ``order`` (input in arrival order).
 
-    ``prepare`` maps a micro-batch to candidate rows. Each batch keeps its
-    least row per key (an aggregation, so a hot key is reduced before the
-    shuffle), drops keys emitted by earlier batches, and writes the rest to
-    its own batch folder; the output folder is itself the seen-key state.
+    The state store keeps, for each key, its least row stamped with the time of
+    its micro-batch, and the latest stamp. A key is new exactly in the batch in
+    which both stamps are equal; that batch emits it, to its own folder.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(spread(batch))
-        least = rows.groupBy(key).agg(
-            F.min(F.struct(*order, *[c for c in columns if c not in order and c != key]))
-            .alias("r"))
-        flat = least.select(key, *[F.col(f"r.{c}").alias(c) for c in columns if c != key])
-        seen = sc.committed_batches(batch.sparkSession, output, batch_id, out_schema).select(key)
-        new = flat.join(seen, key, "left_anti").select(*out_schema.fieldNames())
-        sc.write_batch(new, output, batch_id)
-
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(handle))
+    columns = [c for c in out_schema.fieldNames() if c != key]
+    rest = [c for c in columns if c not in order]
+    stamped = rows.withColumn("stamp", F.current_timestamp())
+    state = stamped.groupBy(key).agg(F.min(F.struct("stamp", *order, *rest)).alias("first"),
+                                     F.max("stamp").alias("last"))
+
+    def emit(changed: DataFrame, batch_id: int) -> None:
+        new = changed.where(F.col("first.stamp") == F.col("last"))
+        sc.write_batch(new.select(key, *[f"first.{c}" for c in columns]).select(*out_schema.fieldNames()),
+                       output, batch_id)
+
+    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(emit))
     return sc.start(writer, trigger)
 
 
@@ -96,15 +93,6 @@ def topic_name_counts(stream: DataFrame) -> DataFrame:
                                            F.max("arrival_ts").alias("last_arrival_ts"))
 
 
-def city_first_arrivals(stream: DataFrame) -> DataFrame:
-    """Per city text: the least arrival time, and the least record time at it."""
-    rows = counting_rows(parse_feed(stream)).select(
-        F.col("group_city").alias("city"), "arrival_ts", "record_ts")
-    first = rows.groupBy("city").agg(F.min(F.struct("arrival_ts", "record_ts")).alias("f"))
-    return first.select("city", F.col("f.arrival_ts").alias("first_arrival_ts"),
-                        F.col("f.record_ts").alias("first_record_ts"))
-
-
 def start_keyed_table(aggregated: DataFrame, key: str, output: str, checkpoint: str,
                       trigger: dict | None = None):
     """Keep a keyed result table current from a streaming aggregation.

@@ -10,4 +10,4 @@ from feedlens.streaming import analysis, archive
 def test_usage_and_exit_code(capsys, main, args):
     assert main(args) == 1
     err = capsys.readouterr().err
-    assert err.startswith("Usage:")
+    assert err.startswith("usage:")

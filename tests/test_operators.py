@@ -140,7 +140,7 @@ def test_linear_trend_forecast(spark):
             rows.append(("sparse", m, 2))
         rows.append(("falling", m, 100 - 3 * i))
     counts = spark.createDataFrame(rows, "k string, m timestamp, n long")
-    out = linear_trend_forecast(counts, "k", F.lit(start), 60, 60).collect()
+    out = linear_trend_forecast(counts, "k", F.lit(start + dt.timedelta(hours=1)), 60, 60).collect()
     got = {(r.k, r.minute_start): r.forecast_records for r in out}
     assert len(got) == 4 * 60
     xs = np.arange(60)

@@ -1,7 +1,5 @@
 """Physical plans: JVM-side expressions, one parse, no shuffle in the record feeds."""
 
-import re
-
 import pytest
 
 from feedlens.plans import feeds, rollups, windows
@@ -16,9 +14,7 @@ def test_feeds_parse_once_without_shuffle(spark, sf0001, fn):
     plan = _plan(fn(spark, sf0001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert plan.count("from_json(") <= 2
-    exchanges = re.findall(r"Exchange (\w+)", plan)
-    # The only exchange spreads a one-split table over the cores; large inputs skip it.
-    assert all(e == "RoundRobinPartitioning" for e in exchanges)
+    assert "Exchange" not in plan
 
 
 @pytest.mark.parametrize("fn", [windows.city_windows_by_arrival, rollups.distinct_groups_per_country,
