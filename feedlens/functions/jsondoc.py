@@ -61,10 +61,12 @@ DOCUMENT_SCHEMA = StructType([
 
 GATE_SCHEMA = StructType([StructField(CORRUPT, _S)])
 
-# The first JSON number under a "time" key, as written. Spark re-prints JSON
-# floats in Java's double form, so the written text is recovered from the raw
-# value when a time arrived as a float.
-_RAW_TIME_NUMBER = r'"time"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]'
+# Spark prints JSON numbers with a fraction or exponent in its own form. To get them as written, every
+# number outside of strings is put in quotes and the text fields are parsed again.
+_NUMBERS = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_REPRINTED = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+
+TEXT_SCHEMA = StructType([StructField("event", EVENT_SCHEMA), StructField("group", GROUP_SCHEMA)])
 
 
 def parse_document(value: Column) -> Column:
@@ -87,8 +89,19 @@ def topic_names(group_topics: Column) -> Column:
                   F.transform(group_topics, lambda t: t["topic_name"]))
 
 
-def raw_time_text(value: Column, time_text: Column) -> Column:
-    """event.time as written: Spark's text, except that floats keep their written form."""
-    looks_float = time_text.rlike(r"^-?[0-9.]+[eE]|^-?[0-9]+\.[0-9]")
-    written = F.regexp_extract(value, _RAW_TIME_NUMBER, 1)
-    return F.when(looks_float & (written != ""), written).otherwise(time_text)
+def _texts(doc: Column) -> list[Column]:
+    return [doc[part.name][field.name] for part in TEXT_SCHEMA for field in part.dataType
+            if isinstance(field.dataType, StringType)]
+
+
+def written_numbers(value: Column, doc: Column) -> Column:
+    """The document with numbers as written, for values in which a text field holds a reprinted one."""
+    names = F.transform(doc["group"]["group_topics"], lambda t: t["topic_name"])
+    texts = F.concat(F.array(*_texts(doc)), F.coalesce(names, F.array().cast("array<string>")))
+    return F.when(F.exists(texts, lambda t: F.coalesce(t.rlike(_REPRINTED), F.lit(False))), F.from_json(
+        F.regexp_replace(value, _NUMBERS, '$1"$2"'), TEXT_SCHEMA, STRICT_JSON))
+
+
+def as_written(text: Column, written: Column) -> Column:
+    """A text field of the document, or of ``written`` if Spark reprinted it."""
+    return F.when(text.rlike(_REPRINTED), F.coalesce(written, text)).otherwise(text)

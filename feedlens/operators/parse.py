@@ -32,28 +32,34 @@ def parse_feed(df: DataFrame, value_col: str = "value") -> DataFrame:
     staged = df.withColumn("_doc", F.explode(F.array(jsondoc.parse_document(value))))
     doc = F.col("_doc")
     ok = jsondoc.has_document(value, doc)
-    event, group = doc["event"], doc["group"]
+    written = F.col("_written")
 
     def part(c):
         return F.when(F.col("has_document"), c)
 
+    def text(group, field):
+        return part(jsondoc.as_written(doc[group][field], written[group][field]))
+
     # Fenced the same way, so the syntax gate runs at most once per row
     # instead of once per column that consults the flag.
     staged = staged.withColumn("has_document", F.explode(F.array(ok)))
-    time_text = part(event["time"])
+    # And a third parse, only for documents with fractional numbers in text fields.
+    staged = staged.withColumn("_written", F.explode(F.array(jsondoc.written_numbers(value, doc))))
+    topics = F.transform(jsondoc.topic_names(doc["group"]["group_topics"]), lambda name, i: jsondoc.as_written(
+        name, F.get(written["group"]["group_topics"], i)["topic_name"]))
     return (staged.select(
         *[c for c in df.columns],
         F.col("has_document"),
-        part(event["event_name"]).alias("event_name"),
-        part(event["event_id"]).alias("event_id"),
-        jsondoc.raw_time_text(value, time_text).alias("raw_time"),
-        integer_text_to_long(time_text).alias("event_time_ms"),
-        part(group["group_city"]).alias("group_city"),
-        part(group["group_country"]).alias("group_country"),
-        part(group["group_id"]).alias("group_id"),
-        part(group["group_name"]).alias("group_name"),
-        part(group["group_state"]).alias("group_state"),
-        part(jsondoc.topic_names(group["group_topics"])).alias("topic_names"),
+        text("event", "event_name").alias("event_name"),
+        text("event", "event_id").alias("event_id"),
+        text("event", "time").alias("raw_time"),
+        integer_text_to_long(text("event", "time")).alias("event_time_ms"),
+        text("group", "group_city").alias("group_city"),
+        text("group", "group_country").alias("group_country"),
+        text("group", "group_id").alias("group_id"),
+        text("group", "group_name").alias("group_name"),
+        text("group", "group_state").alias("group_state"),
+        part(topics).alias("topic_names"),
         part(doc["rsvp_id"]).alias("rsvp_id"),
         part(doc["response"]).alias("response"),
         part(doc["guests"]).alias("guests"),

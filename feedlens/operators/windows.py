@@ -96,12 +96,17 @@ def merge_summaries(summaries: DataFrame, key: str = "window_start",
     return merged.join(sources, key)
 
 
-def sliding_city_windows(parsed: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
-                         time_col: str = "arrival_ts") -> DataFrame:
-    """Distinct cities, rows and latest record time in sliding windows."""
-    rows = counting_rows(parsed).select(
-        F.window(time_col, length, slide).alias("w"), "group_city", "record_ts")
-    agg = set_per_key(rows, ["w"], "group_city", maxes={"latest_record_ts": "record_ts"},
-                      counts={"n_rows": "record_ts"})
+def sliding_city_windows(parsed: DataFrame, minutes: int = 5, time_col: str = "arrival_ts") -> DataFrame:
+    """Distinct cities, rows and latest record time in windows that start every minute.
+
+    Rows are reduced to one per minute and city before each goes to the windows
+    that hold its minute.
+    """
+    pairs = counting_rows(parsed).groupBy(minute_start(F.col(time_col)).alias("minute"), "group_city").agg(
+        F.max("record_ts").alias("latest"), F.count("record_ts").alias("n"))
+    windows = pairs.withColumn("w", F.window("minute", f"{minutes} minutes", "1 minute"))
+    by_city = windows.groupBy("w", "group_city").agg(F.max("latest").alias("latest"), F.sum("n").alias("n"))
+    agg = by_city.groupBy("w").agg(sorted_set("group_city").alias("cities"), F.sum("n").alias("n_rows"),
+                                   F.max("latest").alias("latest_record_ts"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "cities", "n_rows", "latest_record_ts")

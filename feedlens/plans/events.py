@@ -140,7 +140,7 @@ def group_activity_sessions(spark: SparkSession, tables_dir: str,
     """Per group, sessions of activity separated by more than ten quiet minutes."""
     parsed = parsed_feed(spark, tables_dir).where(
         F.col("has_document") & F.col("group_id").isNotNull())
-    rows = distinct_records(parsed.select(*RECORD_KEY, "group_id", "record_ts", "event_id"))
+    rows = distinct_records(parsed.select(*RECORD_KEY, "group_id", "record_ts", "event_id")).checkpoint()
     s = gap_sessions(rows, "group_id", "record_ts", gap_minutes * 60, distinct_col="event_id")
     return s.select("group_id", "session_start", "session_end",
                     F.col("n_rows").cast("bigint"), F.col("n_event_id").cast("bigint")

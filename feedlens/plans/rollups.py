@@ -121,8 +121,9 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per broker record, written as a table keyed by record; re-sends are kept."""
     table = run_dir(spark, "replay_dedup")
-    write_table(distinct_records(feed(spark, tables_dir)), table, RECORD_KEY,
-                partition_by=["topic"])
+    # Dealt out by record key first, so removing copies and writing need no further shuffle.
+    write_table(distinct_records(feed(spark, tables_dir).repartition(*RECORD_KEY)), table, RECORD_KEY,
+                partition_by=["topic"], dealt=True)
     return spark.read.parquet(table).select(
         "topic", "kafka_partition", "kafka_offset", "record_ts", "arrival_ts", "msg_key", "value")
 
@@ -159,7 +160,7 @@ def arrival_burst_minutes(spark: SparkSession, tables_dir: str, window_minutes:
     """
     d = distinct_records(feed(spark, tables_dir).select(*RECORD_KEY, "arrival_ts"))
     counts = d.groupBy(minute_start(F.col("arrival_ts")).alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("n_records"))
+        F.count(F.lit(1)).alias("n_records")).checkpoint()
     span = counts.agg(F.min("minute_start").alias("lo"), F.max("minute_start").alias("hi"))
     minutes = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE")))
                           .alias("minute_start"))

@@ -45,30 +45,15 @@ def heavy_hitter_cities(spark: SparkSession, tables_dir: str,
     return counts.where(F.col("n_rows_approx") >= F.lit(min_share) * total)
 
 
-def feed_sample_per_hour(spark: SparkSession, tables_dir: str, k: int = 100,
-                         seed: int = 42, oversample: float = 4.0) -> DataFrame:
+def feed_sample_per_hour(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of min(k, n) distinct records per arrival hour.
 
-    Each record gets a seeded 64-bit hash; an hour's sample is its k smallest
-    hashes. Sorting a hot hour whole would put it in one task, so records are
-    first cut to those whose hash lies below a per-hour bound sized to keep
-    about ``oversample * k`` of them; an hour the cut leaves short is taken
-    again without the cut, so the result is always exact.
+    Each record gets a seeded hash; an hour's sample is its k smallest. They are
+    chosen from keys and times alone, and Spark drops what can't be among the
+    smallest before it shuffles; only then the values are fetched.
     """
-    recs = distinct_records(feed(spark, tables_dir).select(
-        *RECORD_KEY, "record_ts", "arrival_ts", "value"))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in RECORD_KEY])
-    # Map the signed hash to [0, 1).
-    u = (h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    recs = recs.withColumn("hour_start", hour_start(F.col("arrival_ts"))).withColumn("u", u)
-    sizes = recs.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"))
-    bound = F.least(F.lit(1.0), F.lit(oversample * k) / F.col("n") + F.lit(1e-9))
-    cut = recs.join(F.broadcast(sizes), "hour_start").where(F.col("u") < bound)
-    kept = cut.groupBy("hour_start").agg(F.count(F.lit(1)).alias("kept"))
-    short = (sizes.join(kept, "hour_start", "left").fillna(0, ["kept"])
-             .where(F.col("kept") < F.least(F.lit(k), F.col("n"))).select("hour_start"))
-    redo = recs.join(F.broadcast(short), "hour_start", "left_semi")
-    candidates = cut.drop("n").unionByName(redo).dropDuplicates(RECORD_KEY)
-    w = Window.partitionBy("hour_start").orderBy("u", *RECORD_KEY)
-    return (candidates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
-            .select(*RECORD_KEY, "record_ts", "arrival_ts", "value"))
+    records = feed(spark, tables_dir).select(*RECORD_KEY, "record_ts", "arrival_ts", "value")
+    keys = records.select(*RECORD_KEY, hour_start(F.col("arrival_ts")).alias("hour_start")).distinct()
+    w = Window.partitionBy("hour_start").orderBy(F.xxhash64(F.lit(seed), *RECORD_KEY), *RECORD_KEY)
+    chosen = keys.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
+    return distinct_records(records.join(chosen.select(*RECORD_KEY), RECORD_KEY, "left_semi"))

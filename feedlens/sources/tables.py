@@ -79,15 +79,16 @@ def read_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
-                n_files: int | None = None) -> None:
+                dealt: bool = False) -> None:
     """Write a table laid out by its key: rows hashed to files by key, sorted within them.
 
     ``partition_by`` adds folder partitions (for example the topic), so a
     reader filtering on them lists only their folders; sorted files let
-    Parquet min/max statistics skip row groups on key lookups.
+    Parquet min/max statistics skip row groups on key lookups. ``dealt`` says
+    that the rows are hashed by the key already.
     """
     parts = [*(partition_by or [])]
-    out = df.repartition(n_files, *key) if n_files else df.repartition(*key)
+    out = df if dealt else df.repartition(*key)
     writer = out.sortWithinPartitions(*key).write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)

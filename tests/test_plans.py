@@ -13,7 +13,7 @@ def _plan(df):
 def test_feeds_parse_once_without_shuffle(spark, sf0001, fn):
     plan = _plan(fn(spark, sf0001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert plan.count("from_json(") <= 2
+    assert plan.count("from_json(") <= 3  # the document, its syntax, its fractional numbers
     assert "Exchange" not in plan
 
 
