@@ -47,7 +47,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     then its lesser ones, which keeps components whole and turns them into stars
     in a number of rounds that grows with the logarithm of their size. It ends
     when a round changes no edge. Neighbours are never collected, so a node may
-    have any number of them.
+    have any number of them, and the least ones are stored before they are joined
+    back, so that Spark can split the rows of a node with very many.
     """
     def state(links: DataFrame) -> tuple:
         return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -58,10 +59,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while (now := state(links)) != before:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("n")).select("a", F.least("a", "n").alias("least"))
+        least = both.groupBy("a").agg(F.min("b").alias("n")).select("a", F.least("a", "n").alias("least")).checkpoint()
         up = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-              .distinct())
-        least = up.groupBy("a").agg(F.min("b").alias("least"))
+              .distinct().checkpoint())
+        least = up.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
         links = (up.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint())
     roots = links.select(F.col("b").alias("name")).distinct()
