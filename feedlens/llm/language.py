@@ -105,7 +105,9 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
                         & ~in_fold(id_col, folds, held_out))
     ids = usable.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
-    sizes = ids.groupBy("lang").agg(F.count("*").alias("texts"))
+    # No more than max_rows languages can be in the sample, so the sizes may be broadcast.
+    sizes = F.broadcast(ids.groupBy("lang").agg(F.count("*").alias("texts"))
+                        .orderBy(F.desc("texts"), "lang").limit(max_rows))
     by_hash = Window.partitionBy("lang").orderBy(hash_place("id"), "id")
     ranked = (ids.join(sizes, "lang").where(among_least("id", F.lit(per_language), F.col("texts")))
               .select("id", "lang", F.row_number().over(by_hash).alias("rank")).where(F.col("rank") <= per_language))
