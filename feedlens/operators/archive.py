@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from feedlens.functions.jsondoc import CORRUPT, STRICT_JSON, has_document
+from feedlens.functions.states import state_name
+from feedlens.functions.timefmt import EVENT_TIME_PATTERN, hour_start
 
 _LINE_SCHEMA = StructType([StructField("value", StringType())])
 
@@ -102,6 +104,20 @@ def event_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
+def replayed_feed(messages: DataFrame) -> DataFrame:
+    """Typed event rows in the form the feeds publish today, with the hour of the event.
+
+    Some hosts wrote times in their own zone and states as codes. Times that
+    can't be read and states that aren't codes stay as they are.
+    """
+    time = F.coalesce(F.date_format("event_time", EVENT_TIME_PATTERN), F.col("time_text"))
+    return messages.select(
+        "topic", hour_start(F.col("event_time")).alias("event_hour"),
+        F.struct("event_name", "event_id", time.alias("time")).alias("event"),
+        "group_topics", "group_city", "group_country", "group_id", "group_name",
+        F.coalesce(state_name(F.col("group_state")), F.col("group_state")).alias("group_state"))
+
+
 def city_messages(decoded: DataFrame) -> DataFrame:
     """Archived city summaries with integer label parts and a city list."""
     msgs = decoded.where((F.col("topic") == "feed.cities") & F.col("message").isNotNull())

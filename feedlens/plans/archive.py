@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import archive as ar
+from feedlens.operators import feeds as fd
+from feedlens.operators.compaction import compact, read_compacted
 from feedlens.operators.windows import sorted_set
-from feedlens.session import use_utc
+from feedlens.plans.common import parsed_feed
+from feedlens.session import run_dir, use_utc
 from feedlens.sources.tables import read_archive_lines
 
 
@@ -26,6 +29,33 @@ def archive_event_messages_parse(spark: SparkSession, tables_dir: str) -> DataFr
     return ar.event_messages(_decoded(spark, tables_dir))
 
 
+def archive_replay_to_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The US and programming feeds rebuilt from the archive, to compare with a fresh run."""
+    return ar.replayed_feed(archive_event_messages_parse(spark, tables_dir))
+
+
+def archive_compaction(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       target_bytes: int = 256 << 20) -> DataFrame:
+    """The archive merged into few large files per topic below ``root``, read back."""
+    root = root or run_dir(spark, "compaction")
+    lines = read_archive_lines(spark, tables_dir)
+    compact(lines, root, target_bytes)
+    return read_compacted(spark, lines, root)
+
+
+def group_activity_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups per feed with their events in the archive and now: new, active or silent."""
+    before = archive_event_messages_parse(spark, tables_dir).select("topic", "group_id", "event_id", F.lit(1).alias("old"))
+    feeds = F.array_compact(F.array(F.when(fd.us_ok(), F.lit("feed.us")), F.when(fd.topic_ok(), F.lit("feed.programming"))))
+    now = parsed_feed(spark, tables_dir).select(F.explode(feeds).alias("topic"), "group_id", "event_id", F.lit(0).alias("old"))
+    # Reduced to one row per event first, so a busy group is spread by its events.
+    events = (before.unionByName(now).where("group_id is not null and event_id is not null")
+              .groupBy("topic", "group_id", "event_id").agg(F.max("old").alias("before"), F.max(1 - F.col("old")).alias("now")))
+    groups = events.groupBy("topic", "group_id").agg(F.sum("before").alias("n_events_before"), F.sum("now").alias("n_events_now"))
+    return groups.withColumn("status", F.when(F.col("n_events_before") == 0, "new")
+                             .when(F.col("n_events_now") == 0, "silent").otherwise("active"))
+
+
 def archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per topic and exact message text, with copies and files holding it."""
     msgs = _decoded(spark, tables_dir).where(F.col("message").isNotNull())

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.timefmt import hour_start, minute_start
+from feedlens.functions.timefmt import hour_start, millis_to_timestamp, minute_start
 from feedlens.operators import upsert as up
+from feedlens.operators.history import value_runs
 from feedlens.operators.records import distinct_records
 from feedlens.operators.sessions import gap_sessions
 from feedlens.operators.windows import counting_rows, set_per_key
 from feedlens.plans.common import parsed_feed
+from feedlens.plans.rollups import reply_totals
 from feedlens.session import run_dir
 from feedlens.sources.tables import RECORD_KEY
 
@@ -68,6 +72,42 @@ def event_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.size("names").cast("bigint").alias("n_names"))
 
 
+# -- event versions over time -----------------------------------------------------
+
+_VERSION = ["event_name", "event_time_ms"]
+
+
+def _announcements(delivery: DataFrame, by: list[str] = ()) -> DataFrame:
+    return distinct_records(delivery.where(F.col("has_document") & F.col("event_id").isNotNull())
+                            .select(*RECORD_KEY, *by, "record_ts", "arrival_ts", "event_id", *_VERSION))
+
+
+def event_versions(announcements: DataFrame) -> DataFrame:
+    """Each version of an event with the time it was valid.
+
+    Announcements are first reduced to runs within an hour, so an event with
+    very many of them is spread over tasks.
+    """
+    rows = announcements.select("event_id", F.struct(*_ORDER).alias("at"), *_VERSION, F.lit(1).alias("n_records"),
+                                hour_start(F.col("record_ts")).alias("hour"))
+    hourly = value_runs(rows, ["event_id", "hour"], "at", _VERSION, "n_records").drop("hour")
+    along = Window.partitionBy("event_id").orderBy("at")
+    return value_runs(hourly, ["event_id"], "at", _VERSION, "n_records").select(
+        "event_id", F.row_number().over(along).alias("version_no"), *_VERSION,
+        F.col("at.record_ts").alias("valid_from"), F.lead("at.record_ts").over(along).alias("valid_to"), "n_records")
+
+
+def event_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every announced version of each event, from a table of announcements kept current by delivery.
+
+    The versions follow from the stored announcements, so late and repeated
+    deliveries correct them.
+    """
+    table = run_dir(spark, "event_version_history")
+    _apply_hourly(spark, parsed_feed(spark, tables_dir), table, _announcements, distinct_records)
+    return event_versions(up.read_table(spark, table))
+
+
 # -- group directory ----------------------------------------------------------
 
 _GROUP_FIELDS = ["group_name", "group_city", "group_country", "group_state", "topic_names"]
@@ -104,6 +144,24 @@ def group_directory_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "first_seen_ts", "last_seen_ts", F.col("n_records").cast("bigint"))
 
 
+# -- events ahead ---------------------------------------------------------------
+
+def upcoming_event_listing(spark: SparkSession, tables_dir: str, moment: datetime | None = None) -> DataFrame:
+    """Events scheduled after a moment, by default the feed's last arrival, with their group and replies."""
+    parsed = parsed_feed(spark, tables_dir).select(
+        *RECORD_KEY, "record_ts", "arrival_ts", "has_document", "event_id", "event_name", "event_time_ms", "group_id",
+        *_GROUP_FIELDS, "rsvp_id", "response", "guests").checkpoint()
+    after = F.lit(moment) if moment else parsed.select(F.max("arrival_ts")).scalar()
+    ahead = _event_rows(parsed).select("event_id", "latest.event_name", "latest.event_time_ms", "latest.group_id").where(
+        F.col("event_time_ms") > F.unix_millis(after))
+    groups = _group_rows(parsed).select("group_id", *[f"latest.{c}" for c in _GROUP_FIELDS])
+    replies = ["n_yes", "n_no", "guests_yes"]
+    return (ahead.join(groups, "group_id", "left").join(reply_totals(parsed), "event_id", "left")
+            .select("event_id", "event_name", millis_to_timestamp(F.col("event_time_ms")).alias("event_time"), "group_id",
+                    "group_name", "group_city", "group_country", "topic_names",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in replies]))
+
+
 # -- city windows by record time, upserted -------------------------------------
 
 def _window_rows(delivery: DataFrame, by: list[str] = ()) -> DataFrame:

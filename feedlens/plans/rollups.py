@@ -94,7 +94,12 @@ def programming_share_by_country(spark: SparkSession, tables_dir: str) -> DataFr
 
 def event_rsvp_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event: yes and no replies and guests of yes replies, each reply id once."""
-    parsed = parsed_feed(spark, tables_dir).where(
+    return reply_totals(parsed_feed(spark, tables_dir))
+
+
+def reply_totals(parsed: DataFrame) -> DataFrame:
+    """Replies per event, from the first record of each reply id."""
+    parsed = parsed.where(
         F.col("has_document") & F.col("event_id").isNotNull() & F.col("rsvp_id").isNotNull())
     order = F.struct("arrival_ts", "topic", "kafka_partition", "kafka_offset")
     reply = F.struct("event_id", "response", "guests")

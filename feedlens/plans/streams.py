@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from feedlens.functions.timefmt import minute_start
+from feedlens.operators import windows as wn
 from feedlens.operators.parse import parse_feed
 from feedlens.operators.windows import counting_rows
+from feedlens.plans.common import parsed_feed
 from feedlens.session import run_dir, use_utc
 from feedlens.sources.streams import table_stream
-from feedlens.sources.tables import FEED_SCHEMA, read_feed
+from feedlens.sources.tables import FEED_SCHEMA, READS_SCHEMA, RECORD_KEY, read_feed
 from feedlens.streaming import analysis as an
 from feedlens.streaming import archive as arc
 from feedlens.streaming import stateful as st
@@ -110,6 +113,35 @@ def city_windows_watermarked_stream(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(f"{root}/table")
 
 
+_FIRST_READ = StructType([
+    StructField("record", StructType([f for f in READS_SCHEMA.fields if f.name != "read_ts"])),
+    StructField("read_ts", TimestampType()), StructField("record_ts", TimestampType()),
+    StructField("window_start", TimestampType()), StructField("group_city", StringType()),
+])
+
+
+def _first_reads(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Each city-bearing record once, at the first time it was read, kept as the reads stream in."""
+    root = run_dir(spark, name)
+    records = counting_rows(parsed_feed(spark, tables_dir)).select(
+        *RECORD_KEY, "record_ts", minute_start(F.col("arrival_ts")).alias("window_start"), "group_city")
+    reads = table_stream(spark, tables_dir, "feed_reads", READS_SCHEMA).join(records, RECORD_KEY)
+    run_to_end(st.start_first_per_key(reads.withColumn("record", F.struct(*RECORD_KEY)), "record", ["read_ts"],
+                                      _FIRST_READ, f"{root}/reads", f"{root}/checkpoint"))
+    return read_batches_with_id(spark, f"{root}/reads", _FIRST_READ).drop("batch_id")
+
+
+def analysis_grace_windows(spark: SparkSession, tables_dir: str, grace_minutes: int = 1) -> DataFrame:
+    """Arrival-minute city windows from what was read up to a grace period after their end, with later rows counted."""
+    return wn.windows_in_time(_first_reads(spark, tables_dir, "grace_windows"), grace_minutes)
+
+
+def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records read after their arrival minute was published, and whether they add a city to it."""
+    return wn.late_corrections(_first_reads(spark, tables_dir, "late_corrections")).select(
+        "record.*", "window_start", "record_ts", "read_ts", "group_city", "new_city")
+
+
 def analysis_fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis job over the stored feed: US, city-window and programming messages."""
     paths = an.AnalysisPaths(run_dir(spark, "analysis"))

@@ -35,17 +35,20 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
 
 def kafka_feed_stream(spark: SparkSession, brokers: str, topics: str,
                       starting_offsets: str = "earliest",
-                      fail_on_data_loss: bool = True) -> DataFrame:
+                      fail_on_data_loss: bool = True,
+                      max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """Broker records of ``topics`` (comma-separated) as the feed envelope.
 
     Offsets that have gone missing are skipped rather than failing the query
-    when ``fail_on_data_loss`` is off.
+    when ``fail_on_data_loss`` is off. ``max_offsets_per_trigger`` splits a
+    backlog into several micro-batches; nothing is left out.
     """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", brokers)
            .option("subscribe", topics)
            .option("startingOffsets", starting_offsets)
            .option("failOnDataLoss", str(fail_on_data_loss).lower())
+           .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
            .load())
     return raw.select(
         "topic", F.col("partition").alias("kafka_partition"),
@@ -54,6 +57,16 @@ def kafka_feed_stream(spark: SparkSession, brokers: str, topics: str,
         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """The wall clock as a stream: one row a second, with its ``timestamp``."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+
+
+def with_clock(feed: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The feed with rows that hold nothing but the time, so that time goes on while the feed is quiet."""
+    return feed.unionByName(ticks.select(F.col("timestamp").alias("arrival_ts")), allowMissingColumns=True)
+
+
 def write_kafka(df: DataFrame, brokers: str, topic: str | None = None) -> None:
     """Publish (key, value[, topic]) rows to Kafka from a batch DataFrame."""
     writer = df.write.format("kafka").option("kafka.bootstrap.servers", brokers)

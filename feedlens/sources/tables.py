@@ -30,6 +30,14 @@ ARCHIVE_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
+# When a reader of the broker got each record; a record can be read again.
+READS_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("kafka_partition", IntegerType()),
+    StructField("kafka_offset", LongType()),
+    StructField("read_ts", TimestampType()),
+])
+
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 

@@ -3,8 +3,10 @@
 Each micro-batch is parsed once and kept in memory while three outputs are
 derived from it: US event messages, programming event messages, and the
 city-window messages of arrival minutes that have closed. A window closes
-once the feed has delivered a record that arrived after the window's end, so
+once the stream has delivered a row that arrived after the window's end, so
 a window spanning two micro-batches (or a restart) is still published once.
+Against a broker, rows from the clock join the feed: a minute's cities are
+published when it ends, also if no further record comes.
 Open windows are carried from batch to batch as a small state table next to
 the checkpoint, one copy per batch id, so a replayed batch reads exactly the
 state it read the first time. At the end of a bounded input,
@@ -160,11 +162,12 @@ def main(argv: list[str] | None = None) -> int:
         return 1
     brokers, input_topic, outputs = args[0], args[1], args[2].split(",")
     from feedlens.session import build_session, shared_dir
-    from feedlens.sources.streams import kafka_feed_stream
+    from feedlens.sources.streams import clock_ticks, kafka_feed_stream, with_clock
     spark = build_session("analysis")
     # A stable folder per input topic, so a restart resumes from its checkpoint.
     paths = AnalysisPaths(f"{shared_dir(spark)}/feedlens/analysis/{input_topic}")
-    query = start_analysis(kafka_feed_stream(spark, brokers, input_topic), paths, outputs,
+    feed = with_clock(kafka_feed_stream(spark, brokers, input_topic), clock_ticks(spark))
+    query = start_analysis(feed, paths, outputs,
                            brokers=brokers, trigger={"processingTime": "5 seconds"})
     query.awaitTermination()
     return 0

@@ -118,24 +118,43 @@ def latest_snapshot(spark: SparkSession, output: str, schema: StructType) -> Dat
     return snaps.where(F.col(sc.BATCH_COL) == last).drop(sc.BATCH_COL)
 
 
-def start_watermarked_city_windows(stream: DataFrame, table: str, checkpoint: str,
-                                   delay: str = "1 minute", trigger: dict | None = None):
-    """Record-time city windows, each emitted once when the watermark passes its end.
+def _windows_once(rows: DataFrame, label_col: str) -> DataFrame:
+    """City windows of rows (``at`` with a watermark, ``group_city``, ``record_ts``), each when it closes.
 
     Two chained streaming aggregations: rows are first reduced to distinct
     (window, city) pairs, then gathered per window, so a busy minute is spread
-    over state partitions by city before its set is built. Rows later than
-    the watermark are dropped by the first aggregation.
+    over state partitions by city before its set is built.
     """
-    rows = (counting_rows(parse_feed(stream)).select("record_ts", "group_city")
-            .withWatermark("record_ts", delay))
-    pairs = rows.groupBy(F.window("record_ts", "1 minute").alias("w"), "group_city").agg(
+    pairs = rows.groupBy(F.window("at", "1 minute").alias("w"), "group_city").agg(
         F.max("record_ts").alias("latest"))
     windows = (pairs.groupBy(F.window(F.window_time("w"), "1 minute").alias("w"))
                .agg(F.array_sort(F.collect_set("group_city")).alias("cities"),
                     F.max("latest").alias("latest_record_ts"))
-               .select(F.col("w.start").alias("window_start"), *calendar_label(F.col("w.start")),
-                       "cities", "latest_record_ts"))
-    writer = (windows.writeStream.format("parquet").outputMode("append")
+               .select(F.col("w.start").alias("window_start"), "cities", "latest_record_ts"))
+    return windows.select("window_start", *calendar_label(F.col(label_col)), "cities", "latest_record_ts")
+
+
+def start_arrival_city_windows(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Arrival-minute city windows, each published once when its minute ends by the stream's clock.
+
+    Every row moves the clock, also one without a document. With rows from a
+    clock in the stream (``with_clock``), windows close while the feed is quiet.
+    """
+    rows = counting_rows(parse_feed(stream.withWatermark("arrival_ts", "0 seconds"))).select(
+        F.col("arrival_ts").alias("at"), "group_city", "record_ts")
+    writer = (_windows_once(rows, "latest_record_ts").writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint))
+    return sc.start(writer, trigger)
+
+
+def start_watermarked_city_windows(stream: DataFrame, table: str, checkpoint: str,
+                                   delay: str = "1 minute", trigger: dict | None = None):
+    """Record-time city windows, each emitted once when the watermark passes its end.
+
+    Rows later than the watermark are dropped.
+    """
+    rows = (counting_rows(parse_feed(stream)).select("record_ts", "group_city")
+            .withWatermark("record_ts", delay).withColumn("at", F.col("record_ts")))
+    writer = (_windows_once(rows, "window_start").writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint))
     return sc.start(writer, trigger)
