@@ -89,11 +89,13 @@ def merge_summaries(summaries: DataFrame, key: str = "window_start",
     extra = [source_col] if source_col else []
     flat = summaries.select(key, *extra, F.explode_outer("cities").alias("city"),
                             "latest_record_ts")
-    merged = set_per_key(flat, [key], "city", maxes={"latest_record_ts": "latest_record_ts"})
     if not source_col:
-        return merged
-    sources = summaries.groupBy(key).agg(F.count_distinct(source_col).alias("n_partials"))
-    return merged.join(sources, key)
+        return set_per_key(flat, [key], "city", maxes={"latest_record_ts": "latest_record_ts"})
+    pairs = flat.groupBy(key, "city").agg(F.max("latest_record_ts").alias("latest_record_ts"),
+                                          F.collect_set(source_col).alias("sources"))
+    sources = F.array_distinct(F.flatten(F.collect_list("sources")))
+    return pairs.groupBy(key).agg(sorted_set("city").alias("cities"), F.max("latest_record_ts").alias("latest_record_ts"),
+                                  F.size(sources).cast("bigint").alias("n_partials"))
 
 
 def sliding_city_windows(parsed: DataFrame, minutes: int = 5, time_col: str = "arrival_ts") -> DataFrame:

@@ -119,17 +119,18 @@ def window_calendar_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed(spark, tables_dir).select(*_POS, "record_ts", *calendar_label(F.col("record_ts")))
 
 
-def feed_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_reject_quarantine(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Rows that reach none of the outputs, with the reason, set aside in their own table.
 
-    A bad row never fails the job: it is routed here instead.
+    A bad row never fails the job: it is routed here instead. ``table`` is the
+    folder to write, by default a new one below the shared checkpoint folder.
     """
     parsed = parsed_feed(spark, tables_dir)
     rejected = parsed.where(~fd.city_ok()).select(
         "topic", *_POS, "value",
         F.when(F.col("has_document"), F.lit("no_city")).otherwise(F.lit("no_document"))
         .alias("reason"))
-    table = run_dir(spark, "quarantine")
+    table = table or run_dir(spark, "quarantine")
     rejected.write.mode("overwrite").partitionBy("reason").parquet(table)
     return spark.read.parquet(table).select("topic", *_POS, "value", "reason")
 

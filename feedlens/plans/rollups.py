@@ -123,9 +123,12 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where(F.size("variants") >= 2)
 
 
-def feed_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per broker record, written as a table keyed by record; re-sends are kept."""
-    table = run_dir(spark, "replay_dedup")
+def feed_replay_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """One row per broker record, written as a table keyed by record; re-sends are kept.
+
+    ``table`` is the folder to write, by default a new one below the shared checkpoint folder.
+    """
+    table = table or run_dir(spark, "replay_dedup")
     # Dealt out by record key first, so removing copies and writing need no further shuffle.
     write_table(distinct_records(feed(spark, tables_dir).repartition(*RECORD_KEY)), table, RECORD_KEY,
                 partition_by=["topic"], dealt=True)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlens.operators import compaction
-from feedlens.plans import archive, events, feeds, streams
+from feedlens.plans import archive, events, feeds, streams, windows
 from feedlens.session import run_dir
 from tests import brute
 
@@ -129,11 +129,11 @@ def _first_reads(tables, records):
 
 
 def test_analysis_grace_windows(spark, tables, records):
-    windows = collections.defaultdict(lambda: ([], []))
+    by_window = collections.defaultdict(lambda: ([], []))
     for start, read, r in _first_reads(tables, records):
-        windows[start][read > start + dt.timedelta(minutes=2)].append(r)
+        by_window[start][read > start + dt.timedelta(minutes=2)].append(r)
     want = []
-    for start, (rows, late) in windows.items():
+    for start, (rows, late) in by_window.items():
         latest = max((r["record_ts"] for r in rows), default=None)
         label = (latest.month - 1, latest.day, latest.hour, latest.minute) if latest else (None,) * 4
         cities = sorted({r["p"]["group_city"] for r in rows})
@@ -177,3 +177,15 @@ def test_compaction_survives_an_interrupted_run(spark):
     compaction.compact(lines, root)
     assert compaction.unretired(lines, root).isEmpty()
     assert _rows(compaction.read_compacted(spark, lines, root)) == want
+
+
+def test_merged_windows_count_their_sources(spark, tables, records):
+    partitions, hours = collections.defaultdict(set), collections.defaultdict(set)
+    for r in records:
+        if r["p"]["has_document"] and r["p"]["group_city"] is not None:
+            partitions[_minute(r["arrival_ts"])].add(r["kafka_partition"])
+            hours[_minute(r["record_ts"])].add(r["arrival_ts"].replace(minute=0, second=0, microsecond=0))
+    merged = {r.window_start: r.n_partials for r in windows.city_summary_merge(spark, tables).collect()}
+    assert merged == {k: len(v) for k, v in partitions.items()}
+    stored = {r.window_start: r.n_deliveries for r in events.city_window_upsert(spark, tables).collect()}
+    assert stored == {k: len(v) for k, v in hours.items()}
