@@ -73,7 +73,14 @@ def window_messages(summaries: DataFrame, topic: str) -> DataFrame:
 
 
 def _previous_open(spark: SparkSession, paths: AnalysisPaths, batch_id: int) -> DataFrame:
-    return sc.previous_batch(spark, paths.windows, batch_id, OPEN_WINDOW_SCHEMA)
+    return sc.previous_batch(spark, paths.windows, batch_id, OPEN_WINDOW_SCHEMA).where("window_start is not null")
+
+
+def _write_open(still_open: DataFrame, paths: AnalysisPaths, batch_id: int) -> None:
+    """Keep the open windows, and a row without one, which shows that the batch ran even if none is open."""
+    mark = still_open.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in OPEN_WINDOW_SCHEMA])
+    sc.write_batch(still_open.unionByName(mark), paths.windows, batch_id)
 
 
 def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
@@ -117,7 +124,7 @@ def analysis_batch(batch: DataFrame, batch_id: int, paths: AnalysisPaths,
             write_kafka(sc_out, brokers)
         else:
             sc.write_batch(out, paths.output, batch_id)
-        sc.write_batch(still_open, paths.windows, batch_id)
+        _write_open(still_open, paths, batch_id)
         merged.unpersist()
     finally:
         parsed.unpersist()
@@ -142,7 +149,7 @@ def flush_open_windows(spark: SparkSession, paths: AnalysisPaths, cities_topic:
     """Publish the windows still open at the end of a bounded input."""
     state = sc.read_batches_with_id(spark, paths.windows, OPEN_WINDOW_SCHEMA)
     last = state.select(F.max(sc.BATCH_COL)).scalar()
-    open_now = state.where(F.col(sc.BATCH_COL) == last).drop(sc.BATCH_COL)
+    open_now = state.where((F.col(sc.BATCH_COL) == last) & F.col("window_start").isNotNull()).drop(sc.BATCH_COL)
     window_messages(open_now, cities_topic).write.mode("overwrite").parquet(paths.flush)
 
 

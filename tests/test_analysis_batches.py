@@ -46,3 +46,9 @@ def test_grace_absorbs_out_of_order_rows(spark):
     assert _run(spark, [first, late], 0) == [(0, ("A",)), (0, ("LATE",)), (2, ("B",)),
                                              (3, ("C",))]
     assert _run(spark, [first, late], 2) == [(0, ("A", "LATE")), (2, ("B",)), (3, ("C",))]
+
+
+def test_flush_after_a_batch_that_leaves_no_window_open(spark):
+    at = DAY + dt.timedelta(minutes=5)
+    quiet = [("t", 0, 2, at, at, None, "no document")]
+    assert _run(spark, [[_row(1, 10, "A")], quiet], 0) == [(0, ("A",))]
