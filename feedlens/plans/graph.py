@@ -34,11 +34,28 @@ def topic_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.pagerank(nodes, gr.cooccurrence_edges(names))
 
 
+def _latest_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, tokens``: each group's topic list as last announced, if it had one."""
+    return latest_group_rows(parsed_feed(spark, tables_dir)).select(
+        F.col("group_id").alias("id"), F.col("latest.topic_names").alias("tokens")).where("tokens is not null")
+
+
 def group_topic_similarity(spark: SparkSession, tables_dir: str,
                            threshold: float = 0.5) -> DataFrame:
     """Pairs of groups whose latest topic sets have Jaccard similarity >= 0.5."""
-    latest = latest_group_rows(parsed_feed(spark, tables_dir))
-    sets = latest.select(F.col("group_id").alias("id"),
-                         F.col("latest.topic_names").alias("tokens")).where(
-        F.col("tokens").isNotNull())
-    return similar_pairs(sets, threshold)
+    return similar_pairs(_latest_topics(spark, tables_dir), threshold)
+
+
+def similar_topic_sets(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of different topic sets with Jaccard similarity >= 0.5, and how many groups have each.
+
+    Groups with the same topics count as one set, so the result grows with the
+    variety of topic sets, not with the number of groups.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact("tokens")))
+    sets = (_latest_topics(spark, tables_dir).groupBy(names.alias("id"))
+            .agg(F.count("*").alias("n_groups")).checkpoint())
+    pairs = similar_pairs(sets.select("id", F.col("id").alias("tokens")), threshold)
+    return (pairs.withColumnsRenamed({"group_a": "topics_a", "group_b": "topics_b"})
+            .join(sets.toDF("topics_a", "n_groups_a"), "topics_a").join(sets.toDF("topics_b", "n_groups_b"), "topics_b")
+            .select("topics_a", "topics_b", "n_groups_a", "n_groups_b", "n_shared", "jaccard"))
