@@ -152,3 +152,50 @@ def test_similarity_and_sessions(spark, tables, rows):
         per_group[s.group_id] += s.n_rows
         assert s.session_start <= s.session_end
     assert per_group == n_rows
+
+
+def test_event_times(spark, tables, rows):
+    want = collections.Counter()
+    for r in rows:
+        if r["p"]["has_document"]:
+            event = brute.document(r["value"]).get("event")
+            raw = brute.as_text(event.get("time")) if isinstance(event, dict) else None
+            ms = r["p"]["event_time_ms"]
+            shown = ms is not None and ms <= 253402300799999  # the end of year 9999
+            at = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms) if shown else None
+            want[r["kafka_partition"], r["kafka_offset"], raw, ms, at] += 1
+    assert collections.Counter(map(tuple, feeds.event_time_parse(spark, tables).collect())) == want
+
+
+def test_latest_record_time_per_window(spark, tables, rows):
+    want = {}
+    for r in rows:
+        if r["p"]["has_document"] and r["p"]["group_city"] is not None:
+            minute, at = _utc(r["arrival_ts"]).replace(second=0, microsecond=0), _utc(r["record_ts"])
+            latest, n = want.get(minute, (at, 0))
+            want[minute] = max(latest, at), n + 1
+    got = windows.window_latest_record_time(spark, tables).collect()
+    assert {r.window_start: (r.latest_record_ts, r.n_rows) for r in got} == want and len(got) == len(want)
+
+
+def test_topic_pagerank(spark, tables, rows):
+    topics = collections.defaultdict(set)
+    for r in rows:
+        p = r["p"]
+        if p["has_document"] and p["group_id"] is not None and p["topic_names"] is not None:
+            topics[p["group_id"]] |= set(p["topic_names"]) - {None}
+    names = sorted(set().union(*topics.values()))
+    weight = collections.defaultdict(collections.Counter)
+    for held in topics.values():
+        for a, b in itertools.permutations(held, 2):
+            weight[a][b] += 1
+    score = dict.fromkeys(names, 1 / len(names))
+    for _ in range(400):
+        loose = sum(score[n] for n in names if not weight[n])
+        new = dict.fromkeys(names, 0.15 / len(names) + 0.85 * loose / len(names))
+        for a, near in weight.items():
+            for b, w in near.items():
+                new[b] += 0.85 * score[a] * w / near.total()
+        score = new
+    got = {r.topic_name: r.score for r in graph.topic_pagerank(spark, tables).collect()}
+    assert got == pytest.approx(score, abs=1e-9)
