@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from feedlens.llm.texts import map_texts, row_key, shingles, word_hashes
 from feedlens.operators.graph import component_labels
 
+#: Texts of a large group are compared in blocks of about this many.
+BLOCK = 256
+
 
 def order_minhash(words: np.ndarray, k: int, draws: int, seed: int) -> list[int]:
     """One value per draw: the two least k-word runs, in the order they have in the text.
@@ -131,7 +136,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         [StructField("words", BinaryType())]).dropDuplicates(["key"]).checkpoint()
     both = (pairs.join(packed.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a")
             .join(packed.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b"))
-    links = aligned(both, similarity).checkpoint()
+    links = aligned(both, similarity).select("a", "b").checkpoint()
+    links = links.unionByName(links_in_groups(texts, packed, links, similarity)).checkpoint()
 
     classes = component_labels(links)
     linked = (links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key")
@@ -153,6 +159,108 @@ def aligned(pairs: DataFrame, similarity: float) -> DataFrame:
         F.col("similarity") >= similarity)
 
 
+def links_in_groups(texts: DataFrame, packed: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Further links ``a, b`` between texts that share a sketch value, so that ``links`` join all similar ones.
+
+    ``texts`` has ``text_key`` and ``sketch``, and ``packed`` the words by ``key``.
+    Texts are known to be in one class if they have the same least neighbour by
+    hash, themselves included; these aren't compared. A group of up to
+    three texts has no pair left to compare. A large one is dealt into blocks, and
+    each two blocks are compared on their own. Its largest class has blocks of its
+    own, which are only compared with those of the other texts.
+    """
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    hubs = both.groupBy(F.col("a").alias("text_key")).agg(F.min(F.xxhash64("b")).alias("hub"))
+    labelled = texts.join(hubs, "text_key", "left").select(
+        "text_key", "sketch", F.least(F.xxhash64("text_key"), "hub").alias("label"))
+    entries = labelled.select("text_key", "label", F.posexplode("sketch").alias("draw", "value"))
+    split = F.col("size") > BLOCK
+    open_groups = (entries.groupBy("draw", "value", "label").agg(F.count("*").alias("n"))
+                   .groupBy("draw", "value").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main"))
+                   .where("size > 3 and size > main.n")
+                   .select("draw", "value", F.when(split, F.col("main.label")).alias("main"),
+                           F.when(split, F.ceil(F.col("main.n") / BLOCK)).otherwise(0).cast("int").alias("first"),
+                           F.ceil(F.when(split, F.col("size") - F.col("main.n")).otherwise(1) / BLOCK)
+                           .cast("int").alias("blocks")))
+    in_main = F.coalesce(F.col("label") == F.col("main"), F.lit(False))
+    place = F.xxhash64("text_key", "draw")
+    members = (entries.join(open_groups, ["draw", "value"])
+               .withColumn("block", F.when(in_main, F.pmod(place, "first"))
+                           .otherwise(F.col("first") + F.pmod(place, "blocks")).cast("int"))
+               .withColumn("from", F.when(in_main, F.col("first")).otherwise(0))
+               .select("draw", "value", "text_key", "block", "from", (F.col("first") + F.col("blocks") - 1).alias("to")))
+    cells = (members.join(labelled, "text_key")
+             .join(packed.withColumnRenamed("key", "text_key"), "text_key")
+             .withColumn("other", F.explode(F.sequence("from", "to")))
+             .select("draw", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "text_key", "label", "sketch", "words"))
+    key_type = texts.schema["text_key"].dataType
+    schema = StructType([StructField("a", key_type), StructField("b", key_type)])
+    arrow = to_arrow_schema(schema)
+
+    def compare(cell: pa.Table) -> pa.Table:
+        draw, low, high = (cell.column(c)[0].as_py() for c in ("draw", "low", "high"))
+        block, label = (cell.column(c).to_numpy() for c in ("block", "label"))
+        pairs = []
+        if (label != label[0]).any():
+            sketch = np.array(cell.column("sketch").to_pylist(), np.int64)[:, :draw]
+            pairs = new_links(cell.column("words").to_pylist(), label, sketch, block if low != high else None, similarity)
+        keys = cell.column("text_key").combine_chunks()
+        at = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.Table.from_arrays([keys.take(pa.array(side)).cast(arrow.field(0).type) for side in at.T], schema=arrow)
+
+    return (cells.groupBy("draw", "value", "low", "high").applyInArrow(compare, schema)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
+def new_links(texts: list[bytes], label: np.ndarray, earlier: np.ndarray, side: np.ndarray | None,
+              least: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all classes that similar texts connect.
+
+    ``label`` tells the classes known so far. Pairs with a common value in
+    ``earlier`` are left to another group, and pairs of one ``side`` to another
+    cell. An alignment can match no more words than the texts have in common, in
+    any order, so only pairs with enough of them are aligned.
+    """
+    words = [np.frombuffer(t, np.uint32) for t in texts]
+    sizes = np.array([len(w) for w in words])
+    starts = np.cumsum(sizes) - sizes
+    # Number the words of all texts, the second "the" of a text apart from its first.
+    row = np.repeat(np.arange(len(words)), sizes)
+    word = np.concatenate(words).astype(np.int64)
+    order = np.lexsort((word, row))
+    new = np.flatnonzero((np.diff(word[order], prepend=-1) != 0) | (np.diff(row[order], prepend=-1) != 0))
+    times = np.arange(len(word)) - np.repeat(new, np.diff(new, append=len(word)))
+    _, number = np.unique(word[order] << 24 | times, return_inverse=True)
+    has = np.zeros(number.max() + 1, np.int32)
+
+    label = np.unique(label, return_inverse=True)[1]
+    # Rare classes first, so that the texts of a large one needn't look for others.
+    by_class = np.argsort(np.bincount(label)[label], kind="stable")
+    links = []
+    for n, i in enumerate(by_class):
+        rest = by_class[n + 1:]
+        rest = rest[label[rest] != label[i]]
+        if side is not None:
+            rest = rest[side[rest] != side[i]]
+        rest = rest[~(earlier[rest] == earlier[i]).any(1)]
+        longer = np.maximum(sizes[rest], sizes[i])
+        band = ((1 - least) * longer + 1e-9).astype(int)
+        near = longer - np.minimum(sizes[rest], sizes[i]) <= band
+        rest, longer, band = rest[near], longer[near], band[near]
+        if not len(rest):
+            continue
+        mine = number[starts[i]:starts[i] + sizes[i]]
+        has[mine] = 1
+        common = np.add.reduceat(has[number], starts)[rest]
+        has[mine] = 0
+        for j in rest[longer - common <= band]:
+            if label[i] != label[j] and edit_similarity(texts[i], texts[j], least) >= least:
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows, with all columns, that name their near-copy class: one per class."""
     copies = near_copies(docs, id_col, text_col, **options).where("key != class_key").select("key").distinct()

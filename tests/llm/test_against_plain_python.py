@@ -116,6 +116,21 @@ def test_near_copies(spark):
             assert (got[i] == got[j]) == (origin[i] == origin[j]), (i, j, a[:20])
 
 
+def test_near_copies_that_share_a_passage_with_many(spark, monkeypatch):
+    """Pairs find each other among texts that have 78% of their words in common but are no copies."""
+    monkeypatch.setattr(near_copies, "BLOCK", 50)
+    rng = random.Random(9)
+    passage = words(rng, 78, 10**6)
+    rows = []
+    for _ in range(60):
+        tail = words(rng, 22, 10**6)
+        # No run of five words of the tail stays.
+        edited = [f"e{rng.random()}" if i % 5 == 4 else w for i, w in enumerate(tail)]
+        rows += [" ".join(passage + tail), " ".join(passage + edited)]
+    got = {r.key.id: r.class_key.id for r in near_copies.near_copies(docs_of(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_repeated_lines(spark):
     rng = random.Random(6)
     passage = "\n".join(" ".join(words(rng, 14, 10**6)) for _ in range(5))
