@@ -1,8 +1,8 @@
-"""Repeated runs of lines, found by winnowing and deleted after their first occurrence."""
+"""Repeated runs of lines, found by their shortest parts and deleted after their first occurrence."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.texts import row_key
@@ -19,60 +19,52 @@ def text_lines(text: Column) -> Column:
         F.size(F.split(x["words"], r"[\x20\x09-\x0D]+")).alias("size")))
 
 
-def fingerprints(lines: Column, min_words: int) -> Column:
-    """Winnowed hashes of the runs that start at each line and reach ``min_words`` words.
+def least_runs(lines: Column, min_words: int) -> Column:
+    """The shortest runs of ``min_words`` words or more that start or end at each line: place, hash and lines.
 
-    Of each two neighbouring runs the one with the lesser hash is selected, and
-    every run that is a single line. So two texts that share lines of
-    ``2 * min_words - 1`` words or more in a row select a common run.
+    Every line of a longer run lies in one of these that is part of it.
     """
     def join(run: Column, line: Column) -> Column:
         return F.when(run["size"] >= min_words, run).otherwise(F.struct(
-            (run["size"] + line["size"]).alias("size"), F.xxhash64(run["hash"], line["hash"]).alias("hash")))
+            (run["size"] + line["size"]).alias("size"), F.xxhash64(run["hash"], line["hash"]).alias("hash"),
+            (run["n"] + 1).alias("n")))
 
-    start = F.struct(F.lit(0).alias("size"), F.lit(0).cast("long").alias("hash"))
-    runs = F.transform(lines, lambda line, i: F.struct(
-        i.alias("place"), (line["size"] >= min_words).alias("single"),
-        F.aggregate(F.slice(lines, i + 1, min_words), start, join).alias("run")))
+    def start(way: int) -> Column:
+        return F.struct(F.lit(0).alias("size"), F.lit(way).cast("long").alias("hash"), F.lit(0).alias("n"))
 
-    def selected(x: Column, i: Column, all_runs: Column) -> Column:
-        beside = [F.get(all_runs, at)["run"] for at in (i - 1, i + 1)]
-        least = [y.isNull() | (y["size"] < min_words) | (x["run"]["hash"] <= y["hash"]) for y in beside]
-        return (x["run"]["size"] >= min_words) & (x["single"] | least[0] | least[1])
+    def found(run: Column, i: Column, way: int) -> Column:
+        return F.transform(F.array(run), lambda x: F.when(x["size"] >= min_words, F.struct(
+            i.alias("place"), x["hash"].alias("hash"),
+            F.transform(F.slice(lines, i + 1 if way == 0 else i + 2 - x["n"], x["n"]), lambda y: y["line"]).alias("lines"))))[0]
 
-    return runs, selected
+    def onward(line: Column, i: Column) -> Column:
+        return found(F.aggregate(F.slice(lines, i + 1, min_words), start(0), join), i, 0)
+
+    def back(line: Column, i: Column) -> Column:
+        n = F.least(i + 1, F.lit(min_words))
+        # A line that is a run of its own has been listed.
+        return F.when(line["size"] < min_words, found(
+            F.aggregate(F.reverse(F.slice(lines, i + 2 - n, n)), start(1), join), i, 1))
+
+    return F.array_compact(F.concat(F.transform(lines, onward), F.transform(lines, back)))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25) -> DataFrame:
     """``key`` and ``lines``: the places of lines that repeat an earlier run, for texts that have any.
 
     Texts come in the order of their ids. A run is deleted if its lines, of
-    ``min_words`` words or more together, follow each other in the same way
-    where one of its fingerprints first occurs, in an earlier text or earlier in
-    the same one. Runs of ``2 * min_words - 1`` words are sure to have a
-    fingerprint. Blank lines don't interrupt a run.
+    ``min_words`` words or more together, follow each other in the same way in
+    any earlier text or earlier in the same one. Each of its shortest parts of that size
+    is looked up on its own, so they may first occur in different texts. Blank
+    lines don't interrupt a run.
     """
     lined = (docs.select(row_key(id_col, text_col).alias("key"), text_lines(F.col(text_col)).alias("lines"))
              .where(F.size("lines") > 0).dropDuplicates(["key"]).checkpoint())
-    runs, selected = fingerprints(F.col("lines"), min_words)
-    marks = (lined.select("key", runs.alias("runs"))
-             .select("key", F.explode_outer(F.filter("runs", lambda x, i: selected(x, i, F.col("runs")))).alias("mark"))
-             .where("mark is not null").select("key", "mark.place", F.col("mark.run.hash").alias("hash")))
-    first = (marks.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("times"))
+    runs = lined.select("key", F.explode(least_runs(F.col("lines"), min_words)).alias("run")).select("key", "run.*")
+    first = (runs.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("hash", "first"))
-    repeats = (marks.join(first, "hash").where(F.struct("key", "place") > F.col("first"))
-               .select("key", F.col("first.key").alias("source"), (F.col("place") - F.col("first.place")).alias("shift"))
-               .distinct())
-
-    # Extend each match both ways: lines that are equal at the same distance, without a gap.
-    places = lined.select("key", F.posexplode("lines").alias("place", "line")).select("key", "place", "line.*")
-    sources = places.select(F.col("key").alias("source"), F.col("place").alias("source_place"), "hash")
-    equal = (places.join(repeats, "key").withColumn("source_place", F.col("place") - F.col("shift"))
-             .join(sources, ["source", "source_place", "hash"]))
-    along = Window.partitionBy("key", "source", "shift").orderBy("place")
-    run = Window.partitionBy("key", "source", "shift", "run")
-    return (equal.withColumn("run", F.col("place") - F.row_number().over(along))
-            .withColumn("words", F.sum("size").over(run)).where(F.col("words") >= min_words)
+    return (runs.join(first, "hash").where(F.struct("key", "place") > F.col("first"))
+            .select("key", F.explode("lines").alias("line"))
             .groupBy("key").agg(F.collect_set("line").alias("lines")))
 
 

@@ -143,6 +143,19 @@ def test_repeated_lines(spark):
                    5: rows[5]}
 
 
+def test_repeated_lines_after_a_common_one(spark):
+    """What follows a line that an older text has is found in the text that has it first."""
+    rng = random.Random(10)
+    rows, want = [], {}
+    for _ in range(12):
+        notice, *more = (" ".join(words(rng, n, 10**6)) for n in (30, 24, 24))
+        own = [" ".join(words(rng, 30, 10**6)) for _ in range(3)]
+        passage = "\n".join([notice, *more])
+        rows += [f"{notice}\n{own[0]}", f"{passage}\n{own[1]}", f"{passage}\n{own[2]}"]
+        want |= {len(rows) - 3: rows[-3], len(rows) - 2: "\n".join([*more, own[1]]), len(rows) - 1: own[2]}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs_of(spark, rows)).collect()} == want
+
+
 def test_token_counts(spark, sf001):
     from tokenizers import Tokenizer
 
