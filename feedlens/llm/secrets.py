@@ -62,9 +62,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Strong kinds (a named secret, an access key id, a long hex string) are
     always reported. Weak parts are reported only next to what completes them,
-    in the same paragraph and at most ``reach`` characters away: an unnamed key
+    in the same paragraph and with at most ``reach`` characters between: an unnamed key
     beside an account, access key id or address; an account beside a key; an
-    address beside both. This interval join runs as range frames over the parts
+    address beside both. This interval join runs as running extremes over the parts
     in text order, so its work grows with the parts, not with their pairs.
 
     Positions count code points; ends are exclusive. A null text counts as
@@ -93,9 +93,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     scopes = spans.withColumn("scope", F.count(F.when(F.col("kind") == "break", 1)).over(
         Window.partitionBy("key").orderBy("start")))
-    near = Window.partitionBy("key", "scope").orderBy("start").rangeBetween(-reach, reach)
-    has = {role: F.count(F.when(F.col("kind").isin([k for k in ROLES if ROLES[k] == role]), 1)).over(near) > 0
-           for role in ("name", "key", "place")}
+    # Up to a part, the furthest end says whether an earlier one is near; from the end of the text, the least start.
+    before = Window.partitionBy("key", "scope").orderBy("start")
+    after = Window.partitionBy("key", "scope").orderBy(F.desc("start"))
+
+    def is_near(role: str) -> Column:
+        of_role = F.col("kind").isin([k for k in ROLES if ROLES[k] == role])
+        return (F.coalesce(F.max(F.when(of_role, F.col("end"))).over(before) >= F.col("start") - reach, F.lit(False))
+                | F.coalesce(F.min(F.when(of_role, F.col("start"))).over(after) <= F.col("end") + reach, F.lit(False)))
+
+    has = {role: is_near(role) for role in ("name", "key", "place")}
     complete = (F.when(F.col("kind") == "opaque", F.col("name") | F.col("place"))
                 .when(F.col("kind") == "account", F.col("key_near"))
                 .when(F.col("kind") == "endpoint", F.col("name") & F.col("key_near"))

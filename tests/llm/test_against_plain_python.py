@@ -66,6 +66,16 @@ def test_secrets(spark):
     assert rows[4][found[4][1][1]:found[4][1][2]] == opaque
 
 
+def test_secrets_next_to_long_parts(spark):
+    """The distance between parts doesn't include their own length."""
+    # Invented credentials.
+    token = "aB3dE6gH9jK2mN5pQ8sT" * 15
+    rows = [f"{token} user: maria https://db.example.org/x", f"https://db.example.org/{'x-' * 150} {token[:40]}",
+            f"{token} {'- ' * 101} user: maria"]
+    found = {r.doc_id: [x.kind for x in r.found] for r in secrets.find_secrets(docs_of(spark, rows)).collect()}
+    assert found == {0: ["opaque", "account", "endpoint"], 1: ["opaque"], 2: []}
+
+
 def test_repeated_words():
     rng = random.Random(3)
     for _ in range(300):
