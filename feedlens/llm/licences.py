@@ -7,6 +7,19 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def gnu_grant(licence: str, version: str) -> list[str]:
+    """The first sentence of the standard file headers of a GNU licence, in its published forms."""
+    return [f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU "
+            f"{licence} as published by the Free Software Foundation{end}"
+            for work in ("program", "library", "file") for mark in ":;"
+            for end in (f", either version {version} of the License, or (at your option) any later version.",
+                        f", version {version} of the License.", f", version {version}.")] + [
+            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            f"{licence} version {version} as published by the Free Software Foundation."
+            for work in ("program", "library", "file")]
+
+
 #: Known licence sentences by identifier, as published; ``plain`` is applied to them too.
 SENTENCES = {
     "mit-notice": ["Licensed under the MIT License", "Released under the MIT License"],
@@ -34,9 +47,11 @@ SENTENCES = {
                   "or promote products derived from this software without specific prior written permission."],
     "bsd2-notice": ["Licensed under the BSD 2-Clause License"],
     "bsd3-notice": ["Licensed under the BSD 3-Clause License"],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation, either version 3 of the "
-                  "License, or (at your option) any later version."],
+    "gpl3-grant": gnu_grant("General Public License", "3"),
+    "gpl2-grant": gnu_grant("General Public License", "2"),
+    "lgpl3-grant": gnu_grant("Lesser General Public License", "3"),
+    "lgpl21-grant": gnu_grant("Lesser General Public License", "2.1"),
+    "agpl3-grant": gnu_grant("Affero General Public License", "3"),
     "gpl3-notice": ["Licensed under the GNU General Public License, version 3", "Licensed under the GPLv3",
                     "Licensed under GPL-3.0"],
     "gpl2-notice": ["Licensed under the GNU General Public License, version 2", "Licensed under the GPLv2",
@@ -57,7 +72,7 @@ SENTENCES = {
 
 #: A licence is recognised if a text has the sentences of one of its rules in this order, others between them.
 RULES = {
-    "AGPL-3.0": [["agpl3-notice"]],
+    "AGPL-3.0": [["agpl3-notice"], ["agpl3-grant"]],
     "Apache-2.0": [["apache2-notice"]],
     "BSD-2-Clause": [["bsd2-notice"], ["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd3-notice"], ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
@@ -67,10 +82,11 @@ RULES = {
     "CC-BY-ND-4.0": [["cc-by-nd-notice"]],
     "CC-BY-SA-4.0": [["cc-by-sa-notice"]],
     "CC0-1.0": [["cc0-notice"]],
-    "GPL-2.0": [["gpl2-notice"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl-grant", "gpl-warranty"]],
+    "GPL-2.0": [["gpl2-notice"], ["gpl2-grant"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl3-grant"]],
     "ISC": [["isc-grant"]],
-    "LGPL-3.0": [["lgpl3-notice"]],
+    "LGPL-2.1": [["lgpl21-grant"]],
+    "LGPL-3.0": [["lgpl3-notice"], ["lgpl3-grant"]],
     "MIT": [["mit-notice"], ["mit-grant", "mit-condition"]],
     "MPL-2.0": [["mpl2-notice"]],
     "Unlicense": [["unlicense-grant"]],
@@ -78,16 +94,27 @@ RULES = {
 #: A longer rule that makes a shorter one of another licence void.
 INSTEAD = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Sentences end at a mark before white space. Licence texts wrap, so a line only ends one if the next starts anew.
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n(?=\s*(?:\n|[A-Z0-9*(-]))"
-OPENING = (r"^(?:\d+ )?(?:(?:this|the) [a-z]+(?: code)? (?:is |are )?)?"
-           r"(?:licensed|released|distributed|published|available) under (?:the terms of )?(?:the )?")
+#: Marks that open a comment line. Stars and dashes are left, since they also open list items.
+COMMENT = r"(?m)^[ \t]*(?://+!?|/\*+|#+|;+|%+|<!--|(?:REM|dnl)\b)[ \t]*"
+#: Places where a sentence may end: a mark before white space, the end of a comment, a line before one that starts anew.
+SENTENCE_END = r"(?<=[.:;!?])\s+|\*/|-->|\n(?=\s*(?:\n|[A-Z0-9*(-]))"
+#: What may lie between two words of a known sentence, which can wrap or have marks inside.
+GAP = r"(?: \|)* "
+OPENING = r"(?<=\| )" + (r"(?:\d+ )?(?:(?:this|the) [a-z]+(?: code)? (?:(?:is|are) )?)?"
+                         r"(?:licensed|released|distributed|published|available) under (?:the terms of )?(?:the )?"
+                         ).replace(" ", GAP)
+
+
+def plain(text: Column) -> Column:
+    """Lower-case words and numbers, with ``|`` where a sentence may end; the usual openings of a notice become ``under``."""
+    ended = F.regexp_replace(F.regexp_replace(F.translate(text, "|", " "), COMMENT, ""), SENTENCE_END, " | ")
+    words = F.regexp_replace(F.lower(ended), "[^a-z0-9|]+", " ")
+    return F.regexp_replace(F.concat(F.lit("| "), F.trim(words), F.lit(" |")), OPENING, "under ")
 
 
-def plain(sentence: Column) -> Column:
-    """Lower-case words and numbers; the usual openings of a notice become ``under``."""
-    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, OPENING, "under ")
+def unbroken(sentence: Column) -> Column:
+    """The words of a plain sentence without the places where one may end."""
+    return F.trim(F.regexp_replace(sentence, r"[ |]+", " "))
 
 
 def has_rule(found: Column, rule: list[str]) -> Column:
@@ -103,11 +130,17 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     known = [(name, s) for name, variants in SENTENCES.items() for s in variants]
-    # A few dozen sentences; normalised by the same expression as the texts.
-    rows = spark.createDataFrame(known, "name string, sentence string").select("name", plain(F.col("sentence"))).collect()
-    names = F.create_map(*chain.from_iterable((F.lit(s), F.lit(n)) for s, n in {r[1]: r[0] for r in rows}.items()))
-    sentences = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), SENTENCE_END, -1)
-    found = F.filter(F.transform(sentences, lambda s: F.element_at(names, plain(s))), lambda x: x.isNotNull())
+    # About a hundred sentences; normalised by the same expression as the texts.
+    rows = (spark.createDataFrame(known, "name string, sentence string")
+            .select("name", unbroken(plain(F.col("sentence")))).collect())
+    name_of = {r[1]: r[0] for r in rows}
+    names = F.create_map(*chain.from_iterable((F.lit(s), F.lit(n)) for s, n in name_of.items()))
+    # Longer sentences first, as some begin with others.
+    either = "|".join(s.replace(" ", GAP) for s in sorted(name_of, key=len, reverse=True))
+    pattern = rf"(?<=\| )(?:(?:[0-9]+|[a-z]) )?({either})(?= \|)"
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    found = F.transform(F.regexp_extract_all(plain(text), F.lit(pattern), F.lit(1)),
+                        lambda s: F.element_at(names, unbroken(s)))
     ids = docs.select(F.col(id_col), found.alias("sentences"))
     # Most texts have none, and a join of the identifiers is only then worth making.
     joined = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))

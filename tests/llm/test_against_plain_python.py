@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -200,6 +201,32 @@ def test_licences(spark):
                    6: ["CC-BY-NC-4.0", "MIT"]}
 
 
+def test_licence_headers_as_published(spark):
+    """Headers are found wrapped, in comments of any kind, and with marks inside their sentences."""
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as "
+           "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later "
+           "version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+           "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    gpl2 = ("This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General "
+            "Public License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your "
+            "option) any later version.")
+    headers = {"GPL-3.0": gnu.format("General Public License"), "AGPL-3.0": gnu.format("Affero General Public License"),
+               "LGPL-3.0": gnu.format("Lesser General Public License"), "MPL-2.0": mpl, "GPL-2.0": gpl2,
+               "LGPL-2.1": gpl2.replace("General", "Lesser General").replace("version 2", "version 2.1"),
+               "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file"}
+    for name, keys in {"MIT": ["mit-grant", "mit-condition"], "ISC": ["isc-grant"],
+                       "BSD-2-Clause": ["bsd-grant", "bsd-source", "bsd-binary"]}.items():
+        headers[name] = "\n\n".join(textwrap.fill(licences.SENTENCES[k][0], 42) for k in keys)
+    rows, want = [], []
+    for name, header in headers.items():
+        for first, mark, last in (("", "", ""), ("/*\n", " * ", "\n */\nint x;"), ("", "# ", "\nimport x"), ("", "// ", "")):
+            rows.append(first + "\n".join(mark + line for line in ["Copyright X", *header.split("\n")]) + last)
+            want.append([name])
+    got = {r.doc_id: r.licences for r in licences.find_licences(docs_of(spark, rows)).collect()}
+    assert got == dict(enumerate(want))
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
