@@ -55,7 +55,7 @@ def similar_topic_sets(spark: SparkSession, tables_dir: str, threshold: float =
     names = F.array_sort(F.array_distinct(F.array_compact("tokens")))
     sets = (_latest_topics(spark, tables_dir).groupBy(names.alias("id"))
             .agg(F.count("*").alias("n_groups")).checkpoint())
-    pairs = similar_pairs(sets.select("id", F.col("id").alias("tokens")), threshold)
+    pairs = similar_pairs(sets.select("id", F.col("id").alias("tokens")), threshold, min_size=1)
     return (pairs.withColumnsRenamed({"group_a": "topics_a", "group_b": "topics_b"})
             .join(sets.toDF("topics_a", "n_groups_a"), "topics_a").join(sets.toDF("topics_b", "n_groups_b"), "topics_b")
             .select("topics_a", "topics_b", "n_groups_a", "n_groups_b", "n_shared", "jaccard"))

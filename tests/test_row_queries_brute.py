@@ -137,7 +137,7 @@ def test_similarity_and_sessions(spark, tables, rows):
     want = set()
     for a, b in itertools.combinations(sorted(holders, key=lambda s: [t.encode() for t in s]), 2):
         n = len(set(a) & set(b))
-        if min(len(a), len(b)) >= 3 and 2 * n >= len(set(a) | set(b)):
+        if 2 * n >= len(set(a) | set(b)):
             want.add((a, b, holders[a], holders[b], n, round(n / len(set(a) | set(b)), 12)))
     got = [(tuple(r.topics_a), tuple(r.topics_b), r.n_groups_a, r.n_groups_b, r.n_shared, round(r.jaccard, 12))
            for r in graph.similar_topic_sets(spark, tables).collect()]
