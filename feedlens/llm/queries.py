@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (decontamination, language, licences, lines, mixing, near_copies, quality, secrets, tokens,
-                          toxicity)
+from feedlens.llm import (decontamination, language, licences, lines, mixing, near_copies, periodicity, quality, search,
+                          secrets, tokens, toxicity)
 from feedlens.llm.sampling import in_fold
 from feedlens.llm.texts import read_documents
 from feedlens.sources.tables import table_path
@@ -84,3 +84,23 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, by weights 1, 2 and 3 in turn."""
     return mixing.mix_sources(read_documents(spark, tables_dir)).drop("key")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by shared terms."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return search.rank_documents(read_documents(spark, tables_dir), benchmark)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs counted, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodicity.find_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("below"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.before")).alias("start"), "top.length",
+        (-F.col("top.below")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.below")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

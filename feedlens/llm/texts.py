@@ -35,7 +35,7 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"))
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts take about SLICE_BYTES."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
@@ -65,7 +65,7 @@ def map_texts(docs: DataFrame, keep: dict[str, Column], text_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in _slices(batch, n_kept) if batch.num_rows else ():
+            for part in text_slices(batch, n_kept) if batch.num_rows else ():
                 made = compute(part.column(n_kept).to_pylist())
                 columns = [_as_type(part.column(i), arrow.field(i).type) for i in range(n_kept)]
                 columns += [pa.array(v, field.type) for v, field in zip(made, list(arrow)[n_kept:], strict=True)]
@@ -83,7 +83,7 @@ def keep_texts(docs: DataFrame, text_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accept = start()
         for batch in batches:
-            for part in _slices(batch, at) if batch.num_rows else ():
+            for part in text_slices(batch, at) if batch.num_rows else ():
                 kept = part.filter(pa.array(accept(part.column(at).to_pylist()), pa.bool_()))
                 yield pa.RecordBatch.from_arrays(
                     [_as_type(c, arrow.field(i).type) for i, c in enumerate(kept.columns)], schema=arrow)
