@@ -64,7 +64,8 @@ GATE_SCHEMA = StructType([StructField(CORRUPT, _S)])
 # Spark prints JSON numbers with a fraction or exponent in its own form. To get them as written, every
 # number outside of strings is put in quotes and the text fields are parsed again.
 _NUMBERS = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
-_REPRINTED = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+# A number beyond double range is printed as an infinity in quotes.
+_REPRINTED = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")$'
 
 TEXT_SCHEMA = StructType([StructField("event", EVENT_SCHEMA), StructField("group", GROUP_SCHEMA)])
 

@@ -37,10 +37,16 @@ def event_reschedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- deliveries -------------------------------------------------------------
 
 def _apply_hourly(spark: SparkSession, parsed: DataFrame, table: str, prepare, merge) -> None:
-    """Store the feed's arrival hours as deliveries, reduced to one row per key, and merge them."""
+    """Store the feed's arrival hours as deliveries, reduced to one row per key, and merge them.
+
+    All but the last hour make the table, which the last hour then updates.
+    """
     tagged = parsed.withColumn(up.DELIVERY, F.date_format(hour_start(F.col("arrival_ts")), "yyyy-MM-dd'T'HH"))
     up.deliver(prepare(tagged, [up.DELIVERY]), table)
-    up.merge_deliveries(spark, table, merge)
+    hours = [r[0] for r in spark.read.parquet(f"{table}/received").select(
+        F.col(up.DELIVERY).cast("string")).orderBy(F.desc(up.DELIVERY)).limit(2).collect()]
+    for last in [*hours[1:], None]:
+        up.merge_deliveries(spark, table, merge, last)
 
 
 # -- latest event versions ------------------------------------------------------

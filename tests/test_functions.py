@@ -75,10 +75,11 @@ def test_message_keeps_nulls_and_order(spark):
 
 def test_numbers_in_text_fields_come_back_as_written(spark):
     value = ('{"venue":{"time":7},"event":{"event_id":12345678901.0,"event_name":"a \\"1.50\\" b","time":1.5E3},'
-             '"group":{"group_id":1.50,"group_name":-0.10,"group_city":{"n":2.50},"group_topics":[{"topic_name":1e2},'
+             '"group":{"group_id":1.50,"group_name":-0.10,"group_country":-1E400,"group_state":"-1E400","group_city":{"n":2.50},"group_topics":[{"topic_name":1e2},'
              '{"topic_name":"x"}]}} 3.0')
     r = parse_feed(spark.createDataFrame([(value,), (value.replace("1.50", "7"),)], "value string")).collect()
     assert (r[0].event_id, r[0].event_name, r[0].raw_time, r[0].event_time_ms) == (
         "12345678901.0", 'a "1.50" b', "1.5E3", None)
     assert (r[0].group_id, r[0].group_name, r[0].topic_names) == ("1.50", "-0.10", ["1e2", "x"])
+    assert (r[0].group_country, r[0].group_state) == ("-1E400", "-1E400")
     assert r[1].group_id == "7"

@@ -55,6 +55,18 @@ def test_reversed_deliveries_give_the_same_table(spark, root):
     assert _state(spark, root) == BOTH
 
 
+def test_a_merged_delivery_that_comes_back_with_more_rows(spark, root):
+    _deliver(spark, root, "h0", FIRST[:1])
+    _deliver(spark, root, "h1", SECOND[:1])
+    up.merge_deliveries(spark, root, _merge)
+    _deliver(spark, root, "h0", FIRST)
+    _deliver(spark, root, "h1", SECOND)
+    up.merge_deliveries(spark, root, _merge, last="h0")
+    assert _state(spark, root) == {"a": ("a1", 2), "b": ("b1", 1)}
+    up.merge_deliveries(spark, root, _merge)
+    assert _state(spark, root) == BOTH
+
+
 def test_an_interrupted_merge_is_done_again(spark, root):
     _deliver(spark, root, "h0", FIRST)
     up.merge_deliveries(spark, root, _merge)
