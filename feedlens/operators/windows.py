@@ -114,30 +114,6 @@ def sliding_city_windows(parsed: DataFrame, minutes: int = 5, time_col: str = "a
                       "cities", "n_rows", "latest_record_ts")
 
 
-def _in_time(grace_minutes: int) -> Column:
+def read_in_time(grace_minutes: int) -> Column:
     """Whether a row was read by the end of its window and the grace period."""
     return F.col("read_ts") <= F.timestamp_add("MINUTE", F.lit(1 + grace_minutes), F.col("window_start"))
-
-
-def windows_in_time(reads: DataFrame, grace_minutes: int) -> DataFrame:
-    """City windows of the rows read in time, with the number of later ones (``n_late``).
-
-    ``reads`` has one row per record: ``window_start``, ``group_city``,
-    ``record_ts`` and ``read_ts``. Later rows change nothing but their count.
-    """
-    in_time = _in_time(grace_minutes)
-    pairs = reads.groupBy("window_start", "group_city").agg(
-        F.count_if(in_time).alias("n"), F.count_if(~in_time).alias("late"),
-        F.max(F.when(in_time, F.col("record_ts"))).alias("latest"))
-    windows = pairs.groupBy("window_start").agg(
-        sorted_set(F.when(F.col("n") > 0, F.col("group_city"))).alias("cities"),
-        F.max("latest").alias("latest_record_ts"), F.sum("n").alias("n_rows"), F.sum("late").alias("n_late"))
-    return windows.select("window_start", *calendar_label(F.col("latest_record_ts")), "cities", "latest_record_ts",
-                          "n_rows", "n_late")
-
-
-def late_corrections(reads: DataFrame) -> DataFrame:
-    """The rows read after their window's end, with ``new_city``: whether the published set lacks their city."""
-    published = reads.where(_in_time(0)).select("window_start", "group_city", F.lit(True).alias("known")).distinct()
-    return reads.where(~_in_time(0)).join(published, ["window_start", "group_city"], "left").withColumn(
-        "new_city", F.col("known").isNull())

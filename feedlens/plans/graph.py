@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.topics import PROGRAMMING_TOPICS
 from feedlens.operators import graph as gr
 from feedlens.operators.similarity import similar_pairs
+from feedlens.operators.spelling import close_texts
 from feedlens.plans.common import parsed_feed
 from feedlens.plans.events import latest_group_rows
 
@@ -28,6 +30,22 @@ def topic_cooccurrence_components(spark: SparkSession, tables_dir: str,
         F.col("name").alias("topic_name"), F.col("label").alias("component"), "n_groups")
 
 
+def topic_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For topic names that may be misspelt, the nearest name within two edits that more groups list.
+
+    The programming topics are right as they are.
+    """
+    _, _, n_groups = _graph(spark, tables_dir)
+    counts = n_groups.checkpoint()
+    names = [counts.select(F.col("name").alias(side), F.col("n_groups").alias(f"n_{side}")) for side in "ab"]
+    found = close_texts(counts.select(F.col("name").alias("text"))).join(names[0], "a").join(names[1], "b").where(
+        (F.col("n_b") > F.col("n_a")) & ~F.col("a").isin(PROGRAMMING_TOPICS))
+    best = F.min(F.struct("edits", (-F.col("n_b")).alias("fewer"), "b")).alias("best")
+    return found.groupBy(F.col("a").alias("topic_name"), F.col("n_a").alias("n_groups")).agg(best).select(
+        "topic_name", "n_groups", F.col("best.b").alias("suggested_name"), (-F.col("best.fewer")).alias("suggested_groups"),
+        "best.edits")
+
+
 def topic_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of topic names in the weighted co-occurrence graph."""
     names, nodes, _ = _graph(spark, tables_dir)

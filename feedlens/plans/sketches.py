@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.timefmt import hour_start
+from feedlens.functions.timefmt import hour_start, minute_start
 from feedlens.operators.records import distinct_records
 from feedlens.plans.common import feed, parsed_feed
+from feedlens.session import run_dir
 from feedlens.sources.tables import RECORD_KEY
 
 
@@ -57,3 +58,50 @@ def feed_sample_per_hour(spark: SparkSession, tables_dir: str, k: int = 100, see
     w = Window.partitionBy("hour_start").orderBy(F.xxhash64(F.lit(seed), *RECORD_KEY), *RECORD_KEY)
     chosen = keys.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
     return distinct_records(records.join(chosen.select(*RECORD_KEY), RECORD_KEY, "left_semi"))
+
+
+def group_sketches(parsed: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """A theta sketch of the groups of each arrival minute, which spans of minutes can be put together from.
+
+    Up to 2**``lg_entries`` groups are counted exactly; beyond that the relative
+    error is about 2**(-``lg_entries`` / 2), below 1% by default.
+    """
+    rows = parsed.where(F.col("has_document") & F.col("group_id").isNotNull())
+    return rows.groupBy(minute_start(F.col("arrival_ts")).alias("minute")).agg(
+        F.theta_sketch_agg("group_id", lg_entries).alias("groups"))
+
+
+def group_reach(sketches: DataFrame, spans: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Distinct groups per span, and those new or gone since the span it is compared with.
+
+    ``spans`` has ``span_start, span_end, compared_start, compared_end``, all on
+    whole minutes, ends exclusive.
+    """
+    def minutes(start: str, end: str) -> Column:
+        last = F.col(end) - F.expr("interval 1 minute")
+        return F.when(F.col(start) < F.col(end), F.sequence(start, last, F.expr("interval 1 minute")))
+
+    sides = F.array(*[F.struct(F.lit(now).alias("now"), minutes(*ends).alias("minutes")) for now, ends in (
+        (True, ("span_start", "span_end")), (False, ("compared_start", "compared_end")))])
+    wanted = spans.select("*", F.inline(sides)).select(*spans.columns, "now", F.explode_outer("minutes").alias("minute"))
+    found = wanted.join(sketches, "minute", "left").groupBy(*spans.columns).agg(*[
+        F.theta_union_agg(F.when(side, F.col("groups")), lg_entries).alias(name)
+        for name, side in (("here", F.col("now")), ("there", ~F.col("now")))])
+    return found.select(*spans.columns, *[F.theta_sketch_estimate(c).alias(name) for name, c in (
+        ("n_groups_approx", F.col("here")), ("n_new_approx", F.theta_difference("here", "there")),
+        ("n_gone_approx", F.theta_difference("there", "here")))])
+
+
+def group_reach_by_span(spark: SparkSession, tables_dir: str, spans: DataFrame | None = None) -> DataFrame:
+    """Groups reached per span, and those that came or went, from a stored sketch per arrival minute.
+
+    Without ``spans``, each hour with a group is compared with the hour before.
+    """
+    path = f"{run_dir(spark, 'group-sketches')}/minutes"
+    group_sketches(parsed_feed(spark, tables_dir)).write.parquet(path)
+    sketches = spark.read.parquet(path)
+    if spans is None:
+        hour = sketches.select(hour_start(F.col("minute")).alias("h")).distinct()
+        spans = hour.selectExpr("h as span_start", "h + interval 1 hour as span_end", "h - interval 1 hour as compared_start",
+                                "h as compared_end")
+    return group_reach(sketches, spans)

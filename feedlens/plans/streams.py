@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from feedlens.functions.timefmt import minute_start
-from feedlens.operators import windows as wn
+from feedlens.functions.timefmt import calendar_label, minute_start
 from feedlens.operators.parse import parse_feed
 from feedlens.operators.windows import counting_rows
 from feedlens.plans.common import parsed_feed
 from feedlens.session import run_dir, use_utc
 from feedlens.sources.streams import table_stream
-from feedlens.sources.tables import FEED_SCHEMA, READS_SCHEMA, RECORD_KEY, read_feed
+from feedlens.sources.tables import FEED_SCHEMA, READS_SCHEMA, RECORD_KEY, read_feed, read_table
 from feedlens.streaming import analysis as an
 from feedlens.streaming import archive as arc
+from feedlens.streaming import closing as cl
 from feedlens.streaming import stateful as st
 from feedlens.streaming.common import read_batches_with_id, run_to_end
+from feedlens.streaming.delivery import overdue, start_delivery_audit
 
 # Result topics the analysis job publishes to: US, cities, programming.
 RESULT_TOPICS = ["feed.us", "feed.cities", "feed.programming"]
@@ -113,33 +114,49 @@ def city_windows_watermarked_stream(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(f"{root}/table")
 
 
-_FIRST_READ = StructType([
-    StructField("record", StructType([f for f in READS_SCHEMA.fields if f.name != "read_ts"])),
-    StructField("read_ts", TimestampType()), StructField("record_ts", TimestampType()),
-    StructField("window_start", TimestampType()), StructField("group_city", StringType()),
-])
-
-
-def _first_reads(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Each city-bearing record once, at the first time it was read, kept as the reads stream in."""
+def _published(spark: SparkSession, tables_dir: str, name: str, grace_minutes: int) -> DataFrame:
+    """What the read log's stream publishes and corrects, its clock running on until the last window has closed."""
+    use_utc(spark)
     root = run_dir(spark, name)
-    records = counting_rows(parsed_feed(spark, tables_dir)).select(
-        *RECORD_KEY, "record_ts", minute_start(F.col("arrival_ts")).alias("window_start"), "group_city")
-    reads = table_stream(spark, tables_dir, "feed_reads", READS_SCHEMA).join(records, RECORD_KEY)
-    run_to_end(st.start_first_per_key(reads.withColumn("record", F.struct(*RECORD_KEY)), "record", ["read_ts"],
-                                      _FIRST_READ, f"{root}/reads", f"{root}/checkpoint"))
-    return read_batches_with_id(spark, f"{root}/reads", _FIRST_READ).drop("batch_id")
+    (counting_rows(parsed_feed(spark, tables_dir))
+     .select(*RECORD_KEY, "record_ts", minute_start(F.col("arrival_ts")).alias("window_start"), "group_city")
+     .write.parquet(f"{root}/records"))
+    reads = table_stream(spark, tables_dir, "feed_reads", READS_SCHEMA)
+    log = read_table(spark, tables_dir, "feed_reads", READS_SCHEMA)
+    (log.agg(F.timestamp_add("MINUTE", F.lit(grace_minutes + 2), F.max("read_ts")).alias("timestamp"))
+     .write.parquet(f"{root}/ticks"))
+    run_to_end(cl.start_first_reads(reads.join(spark.read.parquet(f"{root}/records"), RECORD_KEY), f"{root}/reads",
+                                    f"{root}/first", grace_minutes))
+    ticks = spark.readStream.schema("timestamp timestamp").parquet(f"{root}/ticks")
+    run_to_end(cl.start_closing(spark, f"{root}/reads", ticks, f"{root}/published", f"{root}/closing", grace_minutes))
+    return spark.read.parquet(f"{root}/published")
 
 
 def analysis_grace_windows(spark: SparkSession, tables_dir: str, grace_minutes: int = 1) -> DataFrame:
-    """Arrival-minute city windows from what was read up to a grace period after their end, with later rows counted."""
-    return wn.windows_in_time(_first_reads(spark, tables_dir, "grace_windows"), grace_minutes)
+    """Arrival-minute city windows published a grace period after their end, with the rows read later counted."""
+    windows = cl.published_windows(_published(spark, tables_dir, "grace_windows", grace_minutes))
+    return windows.select("window_start", *calendar_label(F.col("latest_record_ts")), "cities", "latest_record_ts",
+                          "n_rows", "n_late")
 
 
 def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records read after their arrival minute was published, and whether they add a city to it."""
-    return wn.late_corrections(_first_reads(spark, tables_dir, "late_corrections")).select(
-        "record.*", "window_start", "record_ts", "read_ts", "group_city", "new_city")
+    return cl.corrections(_published(spark, tables_dir, "late_corrections", grace_minutes=0))
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str, limit_minutes: int = 10) -> DataFrame:
+    """Records that owe a message and that the analysis job had not read within a time limit after their arrival."""
+    root = run_dir(spark, "delivery_audit")
+    feed = _feed_stream(spark, tables_dir)
+    reads = table_stream(spark, tables_dir, "feed_reads", READS_SCHEMA)
+    times = read_feed(spark, tables_dir).select("arrival_ts").unionAll(
+        read_table(spark, tables_dir, "feed_reads", READS_SCHEMA).select("read_ts"))
+    # The clock runs on until every limit has passed, and an hour more for what comes out of order.
+    times.agg(F.timestamp_add("MINUTE", F.lit(limit_minutes + 61), F.max("arrival_ts")).alias("timestamp")).write.parquet(
+        f"{root}/ticks")
+    ticks = spark.readStream.schema("timestamp timestamp").parquet(f"{root}/ticks")
+    run_to_end(start_delivery_audit(feed, reads, ticks, f"{root}/table", f"{root}/checkpoint", limit_minutes))
+    return overdue(spark.read.parquet(f"{root}/table"))
 
 
 def analysis_fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Input preparation for the restart queries: the stored tables landed as files over time.
+"""Stored tables landed again as files over time, to rehearse how the jobs stop and restart.
 
 The feed arrives in half-hour deliveries and relay lines as relay files, hour by
 hour. Spark's own writers land them, so any storage a session can write to will
-do. The library jobs then read the folders as streams, stopping and restarting
-between deliveries.
+do. The jobs then read the folders as streams.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ one folder per batch id, so a repeated batch replaces its own rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,9 +63,12 @@ def start_replay_dedup(stream: DataFrame, table: str, checkpoint: str,
 
 
 def start_first_per_key(rows: DataFrame, key: str, order: list[str], out_schema: StructType,
-                        output: str, checkpoint: str, trigger: dict | None = None):
+                        output: str, checkpoint: str, trigger: dict | None = None,
+                        shape: Callable[[DataFrame], DataFrame] | None = None):
     """Emit, once per key, the row least by ``order`` (input in arrival order).
 
+    ``shape`` can change the rows of a micro-batch before they are written.
+
     The state store keeps, for each key, its least row stamped with the time of
     its micro-batch, and the latest stamp. A key is new exactly in the batch in
     which both stamps are equal; that batch emits it, to its own folder.
@@ -76,8 +81,8 @@ def start_first_per_key(rows: DataFrame, key: str, order: list[str], out_schema:
 
     def emit(changed: DataFrame, batch_id: int) -> None:
         new = changed.where(F.col("first.stamp") == F.col("last"))
-        sc.write_batch(new.select(key, *[f"first.{c}" for c in columns]).select(*out_schema.fieldNames()),
-                       output, batch_id)
+        rows = new.select(key, *[f"first.{c}" for c in columns]).select(*out_schema.fieldNames())
+        sc.write_batch(shape(rows) if shape else rows, output, batch_id)
 
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(emit))

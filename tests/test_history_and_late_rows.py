@@ -152,6 +152,21 @@ def test_late_window_corrections(spark, tables, records):
     assert _rows(streams.late_window_corrections(spark, tables)) == _count(want)
 
 
+def test_delivery_audit(spark, tables, records):
+    limit, first = dt.timedelta(minutes=10), {}
+    for r in pq.read_table(f"{tables}/feed_reads.parquet").to_pylist():
+        key = tuple(r[k] for k in KEY)
+        first[key] = min(first.get(key, dt.datetime.max), _utc(r["read_ts"]))
+    want = []
+    for r in records:
+        owes = brute.us_row(r["p"]) is not None, brute.programming_row(r["p"]) is not None, r["p"]["has_document"] and r["p"]["group_city"] is not None
+        key, due = tuple(r[k] for k in KEY), r["arrival_ts"] + limit
+        if any(owes) and first.get(key, dt.datetime.max) > due:
+            want.append((*key, r["arrival_ts"], due, *owes))
+    assert want
+    assert _rows(streams.delivery_audit(spark, tables)) == _count(want)
+
+
 def test_compaction_keeps_every_line(spark, tables):
     want = _count((r["file_path"].split("results/")[1].split("/")[0], r["line"])
                   for r in pq.read_table(f"{tables}/archive_lines.parquet").to_pylist())
