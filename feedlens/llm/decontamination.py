@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -19,6 +20,11 @@ def plain(text: str | None) -> str:
     return BREAKS.sub(" ", (text or "").lower()).strip()
 
 
+def spaced(text: str) -> bool:
+    """Whether a character is part of a word, in a script that puts spaces between words."""
+    return text.isalnum() and text < "\u2e80"
+
+
 def closest_end(pattern: str, text: str) -> tuple[int, int]:
     """The least edit distance between ``pattern`` and any part of ``text``, and where that part ends.
 
@@ -55,7 +61,8 @@ class PassageFinder:
     An item may have one edit per ``letters_per_edit`` characters. It is cut
     into one piece more than that, so at least one piece of any match is
     unchanged; all pieces are looked up at once, and each hit is verified on the
-    text around it.
+    text around it. An item shorter than twice that many characters must be there
+    word for word.
     """
 
     def __init__(self, items: list[tuple[int, str]], letters_per_edit: int) -> None:
@@ -75,7 +82,13 @@ class PassageFinder:
             self.pieces.make_automaton()
 
     def budget(self, text: str) -> int:
-        return len(text) // self.letters_per_edit
+        edits = len(text) // self.letters_per_edit
+        return edits if edits > 1 else 0
+
+    def whole_words(self, text: str, start: int, stop: int) -> bool:
+        """Whether a part of the text neither begins nor ends inside a word."""
+        return not (start and spaced(text[start - 1]) and spaced(text[start])
+                    or stop < len(text) and spaced(text[stop - 1]) and spaced(text[stop]))
 
     def find(self, text: str | None) -> list[tuple]:
         """(item id, edits, matched characters' end, passage) for each item in the text, at its best place."""
@@ -87,6 +100,10 @@ class PassageFinder:
                 pattern = self.items[n][1]
                 budget = self.budget(pattern)
                 start = end + 1 - stop
+                if not budget:
+                    if self.whole_words(text, start, end + 1):
+                        best[n] = 0, end + 1
+                    continue
                 # Hits of one copy start within the budget of each other.
                 place = start // (budget + 1)
                 if (n, place) in tried or best.get(n, (1, 0))[0] == 0:
@@ -100,27 +117,35 @@ class PassageFinder:
                 for n, (edits, end) in sorted(best.items())]
 
 
-def item_blocks(benchmark: DataFrame, item_col: str, text_col: str, min_letters: int,
-                block_bytes: int) -> list[list[tuple[int, str]]]:
+def searchable(text: str | None, min_bytes: int) -> bool:
+    """Whether an item says enough to tell a leak: in UTF-8, Chinese takes three bytes a character."""
+    return len(plain(text).encode("utf-8", "replace")) >= min_bytes
+
+
+def item_blocks(benchmark: DataFrame, item_col: str, text_col: str, min_bytes: int,
+                block_bytes: int) -> Iterator[list[tuple[int, str]]]:
     """The test items in blocks of about ``block_bytes``, so each block's automaton fits in a task."""
-    items = benchmark.where(F.length(text_col) >= min_letters).select(
+    items = benchmark.where(F.octet_length(text_col) >= min_bytes).select(
         F.col(item_col).alias("item"), F.col(text_col).alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // block_bytes)
     block = F.pmod(F.xxhash64("text"), F.lit(n))
-    found = [[(r["item"], r["text"]) for r in items.where(block == i).collect()] for i in range(n)]
-    return [sorted((x for x in part if len(plain(x[1])) >= min_letters), key=repr) for part in found]
+    for i in range(n):
+        part = [(r["item"], r["text"]) for r in items.where(block == i).collect()]
+        yield sorted((x for x in part if searchable(x[1], min_bytes)), key=repr)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", letters_per_edit: int = 16,
-                  min_letters: int = 32, block_bytes: int = 2_000_000) -> DataFrame:
+                  min_bytes: int = 15, block_bytes: int = 2_000_000) -> DataFrame:
     """One row per document and test item it contains: ids, ``edits`` and the ``passage``.
 
     Texts are compared as lower-case words. An item is found if a part of the
-    text differs from it by at most one edit per ``letters_per_edit`` characters.
-    Items of fewer than ``min_letters`` characters are too common to tell a leak
-    and are left out, as are null ones; null and empty texts contain nothing.
+    text differs from it by at most one edit per ``letters_per_edit`` characters;
+    one of fewer than twice as many must be there word for word. Items whose words
+    take fewer than ``min_bytes`` bytes, such as a lone "yes", are too common to
+    tell a leak and are left out (see ``searchable``), as are null ones; null and
+    empty texts contain nothing.
     The benchmark is a given set of questions; it is searched for in blocks of
     ``block_bytes``, each against all documents. Repeated rows repeat.
     """
@@ -128,7 +153,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = ArrayType(StructType([StructField(item_col, item_type), StructField("edits", LongType()),
                                   StructField("end", LongType()), StructField("passage", StringType())]))
     out = None
-    for items in item_blocks(benchmark, item_col, item_text_col, min_letters, block_bytes) or [[]]:
+    for items in [*item_blocks(benchmark, item_col, item_text_col, min_bytes, block_bytes)] or [[]]:
         def start(items=items):
             finder = PassageFinder(items, letters_per_edit)
             names = found.elementType.names
@@ -142,10 +167,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                      item_text_col: str = "text", letters_per_edit: int = 16, min_letters: int = 32,
+                      item_text_col: str = "text", letters_per_edit: int = 16, min_bytes: int = 15,
                       block_bytes: int = 2_000_000) -> DataFrame:
     """The rows, with all columns, that contain no test item (see ``find_passages``)."""
-    for items in item_blocks(benchmark, item_col, item_text_col, min_letters, block_bytes):
+    for items in item_blocks(benchmark, item_col, item_text_col, min_bytes, block_bytes):
         def start(items=items):
             finder = PassageFinder(items, letters_per_edit)
             return lambda texts: [not finder.find(t) for t in texts]

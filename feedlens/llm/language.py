@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,7 +13,6 @@ from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField
 from feedlens.llm.sampling import among_least, hash_place, in_fold
 from feedlens.llm.texts import keep_texts, map_texts
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 #: n-gram lengths of the spectrum, and the number of slots their hashes fall in.
 ORDERS = (1, 2, 3)
@@ -59,7 +57,7 @@ class LanguageModel:
             norm = np.sqrt(np.maximum(flags.sum(1, keepdims=True), 1))
             values = flags @ self.weights / norm if self.languages else np.zeros((len(part), 1))
             for text, row in zip(part, values, strict=True):
-                known = self.languages and text and LETTER.search(text)
+                known = self.languages and text and any(map(str.isalpha, text))
                 names.append(self.languages[int(row.argmax())] if known else UNDETERMINED)
                 scores.append(float(np.clip((row.max() + 1) / 2, 0, 1)) if known else 0.0)
         return names, scores

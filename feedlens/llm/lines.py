@@ -1,4 +1,4 @@
-"""Repeated runs of lines, found by their shortest parts and deleted after their first occurrence."""
+"""Repeated runs of lines, found by winnowing and deleted after their first occurrence."""
 
 from __future__ import annotations
 
@@ -22,19 +22,22 @@ def text_lines(text: Column) -> Column:
 def least_runs(lines: Column, min_words: int) -> Column:
     """The shortest runs of ``min_words`` words or more that start or end at each line: place, hash and lines.
 
-    Every line of a longer run lies in one of these that is part of it.
+    Every line of a longer run lies in one of these that is part of it. ``mark``
+    is the run's line with the least hash, which is the same wherever the run occurs.
     """
     def join(run: Column, line: Column) -> Column:
         return F.when(run["size"] >= min_words, run).otherwise(F.struct(
             (run["size"] + line["size"]).alias("size"), F.xxhash64(run["hash"], line["hash"]).alias("hash"),
-            (run["n"] + 1).alias("n")))
+            (run["n"] + 1).alias("n"),
+            F.least(run["mark"], F.struct(line["hash"].alias("hash"), line["line"].alias("line"))).alias("mark")))
 
     def start(way: int) -> Column:
-        return F.struct(F.lit(0).alias("size"), F.lit(way).cast("long").alias("hash"), F.lit(0).alias("n"))
+        return F.struct(F.lit(0).alias("size"), F.lit(way).cast("long").alias("hash"), F.lit(0).alias("n"),
+                        F.lit(None).cast("struct<hash: long, line: int>").alias("mark"))
 
     def found(run: Column, i: Column, way: int) -> Column:
         return F.transform(F.array(run), lambda x: F.when(x["size"] >= min_words, F.struct(
-            i.alias("place"), x["hash"].alias("hash"),
+            i.alias("place"), x["hash"].alias("hash"), x["mark"].alias("mark"),
             F.transform(F.slice(lines, i + 1 if way == 0 else i + 2 - x["n"], x["n"]), lambda y: y["line"]).alias("lines"))))[0]
 
     def onward(line: Column, i: Column) -> Column:
@@ -54,16 +57,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Texts come in the order of their ids. A run is deleted if its lines, of
     ``min_words`` words or more together, follow each other in the same way in
-    any earlier text or earlier in the same one. Each of its shortest parts of that size
-    is looked up on its own, so they may first occur in different texts. Blank
-    lines don't interrupt a run.
+    any earlier text, or earlier in the same one without overlap. Blank lines
+    don't interrupt a run.
+
+    Each window of ``min_words`` words marks its line with the least hash. Equal
+    runs have equal marks, so only runs around marks that the texts have in more
+    than one place are compared. A match goes on in both ways as far as its
+    windows have an earlier occurrence, each on its own, so a long run may first
+    occur in parts in different texts.
     """
     lined = (docs.select(row_key(id_col, text_col).alias("key"), text_lines(F.col(text_col)).alias("lines"))
              .where(F.size("lines") > 0).dropDuplicates(["key"]).checkpoint())
-    runs = lined.select("key", F.explode(least_runs(F.col("lines"), min_words)).alias("run")).select("key", "run.*")
+    windows = lined.select("key", least_runs(F.col("lines"), min_words).alias("runs"))
+    # Stored tables, so that Spark can split the rows of a mark or run that very many texts have.
+    shared = (windows.select(F.explode(F.array_distinct("runs.mark")).alias("mark")).groupBy(F.col("mark.hash").alias("mark"))
+              .agg(F.count("*").alias("times")).where("times > 1").select("mark").checkpoint())
+    runs = (windows.select("key", F.explode("runs").alias("run"))
+            .select("key", "run.place", "run.hash", "run.lines", F.col("run.mark.hash").alias("mark"))
+            .join(shared, "mark", "left_semi").drop("mark").checkpoint())
     first = (runs.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("times"))
-             .where("times > 1").select("hash", "first"))
-    return (runs.join(first, "hash").where(F.struct("key", "place") > F.col("first"))
+             .where("times > 1").select("hash", "first").checkpoint())
+    apart = (F.col("key") != F.col("first.key")) | (F.col("place") >= F.col("first.place") + F.size("lines"))
+    return (runs.join(first, "hash").where(apart)
             .select("key", F.explode("lines").alias("line"))
             .groupBy("key").agg(F.collect_set("line").alias("lines")))
 

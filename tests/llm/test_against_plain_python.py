@@ -167,6 +167,46 @@ def test_repeated_lines_after_a_common_one(spark):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs_of(spark, rows)).collect()} == want
 
 
+def plain_left(texts, min_words=25):
+    """Texts without the lines of runs of ``min_words`` words or more that occurred before, found run by run."""
+    first, left = {}, []
+    every = [[(i, line.split()) for i, line in enumerate(text.split("\n")) if line.split()] for text in texts]
+    runs = []
+    for n, lined in enumerate(every):
+        for a in range(len(lined)):
+            size = 0
+            for b in range(a, len(lined)):
+                size += len(lined[b][1])
+                if size >= min_words:
+                    runs.append((n, a, b, tuple(map(tuple, (words for _, words in lined[a:b + 1])))))
+                    break
+        for b in range(len(lined)):
+            size = 0
+            for a in range(b, -1, -1):
+                size += len(lined[a][1])
+                if size >= min_words:
+                    runs.append((n, a, b, tuple(map(tuple, (words for _, words in lined[a:b + 1])))))
+                    break
+    for n, a, b, run in runs:
+        first[run] = min(first.get(run, (n, a)), (n, a))
+    for n, text in enumerate(texts):
+        gone = {every[n][i][0] for m, a, b, run in runs if m == n for i in range(a, b + 1)
+                if first[run][0] < n or a >= first[run][1] + len(run)}
+        left.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
+    return left
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    """Texts of few different lines, so that runs overlap, also with themselves."""
+    rng = random.Random(12)
+    pool = [" ".join(words(rng, n, 10**6)) for n in (1, 3, 8, 10, 10, 12, 26, 30)] + [""]
+    rows = [("\n".join([pool[3]] * 4)), ("\n".join([pool[4]] * 8))]
+    rows += ["\n".join(rng.choices(pool, k=rng.randint(1, 12))) for _ in range(60)]
+    rows += ["\n".join(" ".join(words(rng, 9, 10**6)) for _ in range(9)) for _ in range(5)]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs_of(spark, rows)).collect()}
+    assert got == dict(enumerate(plain_left(rows))) and got[0] == rows[0]
+
+
 def test_token_counts(spark, sf001):
     from tokenizers import Tokenizer
 
@@ -242,6 +282,21 @@ def test_benchmark_passages(spark):
         assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(0, 0), (1, 1)]
 
 
+def test_short_benchmark_items(spark):
+    items = ["What is the capital of France?", "日本の首都はどこですか？", "Yes.", "Who wrote it first?"]
+    rows = ["Q: what is the  capital of France - A: Paris", "問。日本の首都はどこですか？東京。", "Yes. So what is the capital of Francesco",
+            "He asked who wrote it first", "He asked who wrote it firstly"]
+    got = decontamination.find_passages(docs_of(spark, rows), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got.collect()) == [(0, 0, 0), (1, 1, 0), (3, 3, 0)]
+
+
+def test_letters_of_no_language(spark):
+    """Digits and numerals of any kind are no letters."""
+    docs = docs_of(spark, ["10² ½", "Ⅷ", "a", "!?"])
+    model = language.LanguageModel(["en"], np.zeros((language.SLOTS, 1), "float32"))
+    assert [r.lang_pred for r in language.identify_languages(docs, model).collect()] == ["und", "und", "en", "und"]
+
+
 def plain_targets(sizes, weights, most):
     """Share by weight; cap, and share the excess again until none is above."""
     target, open_ = {}, set(sizes)
