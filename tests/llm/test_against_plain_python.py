@@ -267,6 +267,26 @@ def test_licence_headers_as_published(spark):
     assert got == dict(enumerate(want))
 
 
+def test_licences_by_name(spark):
+    """Notices, identifier lines and titles of all known licences, and sentences that only come close."""
+    rows = {"SPDX-License-Identifier: MIT": "MIT", "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+            "This project uses the MIT license.": "MIT", "This is licensed under the Mozilla Public License 2.0.": "MPL-2.0",
+            "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": "GPL-3.0",
+            "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": "LGPL-3.0",
+            "Released under the GPLv3": "GPL-3.0", "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+            "# Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+            "Licensed under the Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+            "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+            "which is available at https://www.eclipse.org/legal/epl-2.0/": "EPL-2.0",
+            "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to "
+            "alter it and redistribute it\nfreely, subject to the following restrictions:": "Zlib"}
+    rows |= {f"Text.\nSPDX-License-Identifier: {name}\nMore": name for name in licences.LICENCE_NAMES}
+    near = ["We don't like the MIT License.", "MIT is a university.", "Licensed under the rules of our town.", "Apache 2 helicopters",
+            "The GNU General Public License has a version 3.", "SPDX-License-Identifier: NONE", "uses the bus"]
+    got = {r.doc_id: r.licences for r in licences.find_licences(docs_of(spark, [*rows, *near])).collect()}
+    assert got == dict(enumerate([*([name] for name in rows.values()), *([] for _ in near)]))
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
