@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
@@ -261,26 +261,26 @@ def new_links(texts: list[bytes], label: np.ndarray, earlier: np.ndarray, side:
     return links
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", earlier: DataFrame | None = None,
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole: DataFrame | None = None,
                      **options) -> DataFrame:
-    """The rows, with all columns, that name their near-copy class: one per class.
+    """One row, with all columns, of each near-copy class: the one with the least id.
 
-    ``earlier`` gives texts that some of the documents had before, by id. A
-    document then also goes if its earlier text is a near copy of a text of
-    another one with a lesser id, however little is left of it.
+    ``whole`` gives the texts to compare where those of ``docs`` have been
+    shortened, by id. It may hold more documents; the least id that ``docs`` has
+    stays. Ids must then tell documents apart: rows without an id stay, and so do
+    different texts under one id.
     """
-    def name(key: str) -> Column:
-        """What tells documents apart: id and text, or the id alone if texts have changed."""
-        if earlier is None:
-            return F.col(key)
-        return F.struct(f"{key}.id", F.when(F.col(f"{key}.id").isNull(), F.col(f"{key}.text_hash")).alias("text_hash"))
-
-    texts = docs.select(id_col, text_col)
-    if earlier is not None:
-        texts = texts.unionAll(earlier.select(id_col, text_col).where(F.col(id_col).isNotNull()))
-    copies = (near_copies(texts, id_col, text_col, **options).where(name("key") != name("class_key"))
-              .select(name("key").alias("__name")).distinct())
-    once = Window.partitionBy("__key").orderBy("__key")
-    return (docs.withColumn("__key", row_key(id_col, text_col)).withColumn("__name", name("__key"))
-            .join(copies, "__name", "left_anti")
+    if whole is None:
+        name = row_key(id_col, text_col)
+        copies = near_copies(docs, id_col, text_col, **options).where("key != class_key").select(
+            F.col("key").alias("__name")).distinct()
+    else:
+        name = F.col(id_col)
+        classes = near_copies(whole, id_col, text_col, **options).groupBy(F.col("key.id").alias("__name")).agg(
+            F.min("class_key").alias("class_key"))
+        there = docs.select(name.alias("__name")).distinct().join(classes, "__name").checkpoint()
+        first = there.groupBy("class_key").agg(F.min("__name").alias("first")).checkpoint()
+        copies = there.join(first, "class_key").where("__name != first").select("__name")
+    once = Window.partitionBy("__name", F.xxhash64(text_col)).orderBy("__name")
+    return (docs.withColumn("__name", name).join(copies, "__name", "left_anti")
             .withColumn("__copy", F.row_number().over(once)).where("__copy = 1").select(*docs.columns))
