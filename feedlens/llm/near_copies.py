@@ -16,6 +16,8 @@ from feedlens.operators.graph import component_labels
 
 #: Texts of a large group are compared in blocks of about this many.
 BLOCK = 256
+#: The most document ids that are sent to every task.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def order_minhash(words: np.ndarray, k: int, draws: int, seed: int) -> list[int]:
@@ -268,19 +270,19 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``whole`` gives the texts to compare where those of ``docs`` have been
     shortened, by id. It may hold more documents; the least id that ``docs`` has
     stays. Ids must then tell documents apart: rows without an id stay, and so do
-    different texts under one id.
+    all rows under an id that stays.
     """
-    if whole is None:
-        name = row_key(id_col, text_col)
-        copies = near_copies(docs, id_col, text_col, **options).where("key != class_key").select(
-            F.col("key").alias("__name")).distinct()
-    else:
-        name = F.col(id_col)
-        classes = near_copies(whole, id_col, text_col, **options).groupBy(F.col("key.id").alias("__name")).agg(
+    if whole is not None:
+        classes = near_copies(whole, id_col, text_col, **options).groupBy(F.col("key.id").alias(id_col)).agg(
             F.min("class_key").alias("class_key"))
-        there = docs.select(name.alias("__name")).distinct().join(classes, "__name").checkpoint()
-        first = there.groupBy("class_key").agg(F.min("__name").alias("first")).checkpoint()
-        copies = there.join(first, "class_key").where("__name != first").select("__name")
-    once = Window.partitionBy("__name", F.xxhash64(text_col)).orderBy("__name")
-    return (docs.withColumn("__name", name).join(copies, "__name", "left_anti")
+        there = docs.select(id_col).distinct().join(classes, id_col).checkpoint()
+        first = there.groupBy("class_key").agg(F.min(id_col).alias("first")).checkpoint()
+        copies = there.join(first, "class_key").where(F.col(id_col) != F.col("first")).select(id_col).checkpoint()
+        # Few enough ids go to the texts; else the texts are shuffled to them.
+        return docs.join(F.broadcast(copies) if copies.count() <= MAX_BROADCAST_IDS else copies, id_col, "left_anti").select(
+            *docs.columns)
+    copies = near_copies(docs, id_col, text_col, **options).where("key != class_key").select("key").distinct()
+    once = Window.partitionBy("__key").orderBy("__key")
+    return (docs.withColumn("__key", row_key(id_col, text_col))
+            .join(copies.withColumnRenamed("key", "__key"), "__key", "left_anti")
             .withColumn("__copy", F.row_number().over(once)).where("__copy = 1").select(*docs.columns))
