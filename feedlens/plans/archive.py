@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import archive as ar
 from feedlens.operators import feeds as fd
 from feedlens.operators.compaction import compact, read_compacted
+from feedlens.operators.layout import files_per_lookup, write_grid
 from feedlens.operators.windows import sorted_set
 from feedlens.plans.common import parsed_feed
 from feedlens.session import run_dir, use_utc
@@ -89,6 +90,13 @@ def archive_time_zone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "n_messages"))
 
 
+def archive_lookup_layout(spark: SparkSession, tables_dir: str, table_files: int = 64) -> DataFrame:
+    """The archived events stored for lookups by group or hour, with the files that each lookup reads."""
+    path = f"{run_dir(spark, 'archive-lookup')}/events"
+    write_grid(archive_replay_to_feed(spark, tables_dir).checkpoint(), path, "event_hour", "group_id", table_files)
+    return files_per_lookup(spark.read.parquet(path), ["group_id", "event_hour"])
+
+
 def archived_city_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived city summaries sharing a label merged into one city set."""
     msgs = ar.city_messages(_decoded(spark, tables_dir))

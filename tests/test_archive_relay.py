@@ -2,12 +2,15 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from feedlens.operators import archive as ar
 from feedlens.operators import relay as rl
 from feedlens.operators.parse import parse_feed
+from feedlens.plans import archive
+from tests.conftest import tables_root
 
 
 def _line(message):
@@ -91,3 +94,16 @@ def test_zone_audit_needs_text_time(spark, tmp_path):
                  .collect())
     assert got == [("results/feed.programming/b.json", "CET", 1, 1),
                    ("results/feed.us/a.json", "CET", 1, 1)]
+
+
+def test_archive_lookup_layout(spark, odd_tables):
+    for tables in (odd_tables, f"{tables_root()}/sf0.1"):
+        rows = archive.archive_replay_to_feed(spark, tables).collect()
+        got = archive.archive_lookup_layout(spark, tables).collect()
+        want = Counter(("group", r.group_id) for r in rows if r.group_id is not None)
+        want += Counter(("hour", r.event_hour) for r in rows if r.event_hour is not None)
+        assert {("group", r.group_id) if r.group_id is not None else ("hour", r.event_hour): r.n_rows for r in got} == want
+        assert len(got) == len(want) and {r.table_files for r in got} == {64}
+        for hours in (False, True):
+            n = [r.n_files for r in got if (r.group_id is None) == hours]
+            assert min(n) > 0 and (len(rows) < 500 or sum(n) / len(n) <= 64 / 3)
