@@ -59,6 +59,8 @@ DOCUMENT_SCHEMA = StructType([
     StructField(CORRUPT, _S),
 ])
 
+MEMBER_SCHEMA = StructType([StructField("member", StructType([StructField("member_id", LongType())]))])
+
 GATE_SCHEMA = StructType([StructField(CORRUPT, _S)])
 
 # Spark prints JSON numbers with a fraction or exponent in its own form. To get them as written, every
@@ -83,6 +85,11 @@ def has_document(value: Column, parsed: Column) -> Column:
             .otherwise(F.coalesce(syntax_ok, F.lit(False))))
 
 
+def member_id(value: Column) -> Column:
+    """Who sent the reply, if the document gives an integer."""
+    return F.from_json(value, MEMBER_SCHEMA, STRICT_JSON)["member"]["member_id"]
+
+
 def topic_names(group_topics: Column) -> Column:
     """Each topic's name in order, or null unless every element is an object."""
     all_objects = F.forall(group_topics, lambda t: t.isNotNull())

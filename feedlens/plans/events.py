@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.jsondoc import member_id
 from feedlens.functions.timefmt import hour_start, millis_to_timestamp, minute_start
 from feedlens.operators import upsert as up
 from feedlens.operators.history import value_runs
@@ -14,7 +15,7 @@ from feedlens.operators.records import distinct_records
 from feedlens.operators.sessions import gap_sessions
 from feedlens.operators.windows import counting_rows, set_per_key
 from feedlens.plans.common import parsed_feed
-from feedlens.plans.rollups import reply_totals
+from feedlens.plans.rollups import first_replies, reply_totals
 from feedlens.session import run_dir
 from feedlens.sources.tables import RECORD_KEY
 
@@ -168,6 +169,22 @@ def upcoming_event_listing(spark: SparkSession, tables_dir: str, moment: datetim
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in replies]))
 
 
+def replies_to_moved_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yes replies given for a time at which the event no longer takes place.
+
+    An event that moved and moved back affects only the replies in between.
+    """
+    parsed = parsed_feed(spark, tables_dir).where("has_document and event_id is not null").select(
+        *RECORD_KEY, "record_ts", "arrival_ts", "has_document", "event_id", "event_name", "event_time_ms", "group_id",
+        "rsvp_id", "response", F.when(F.col("response") == "yes", member_id(F.col("value"))).alias("member_id")).checkpoint()
+    replies = first_replies(parsed, ["event_id", "response", "event_time_ms", "member_id", "record_ts"]).where(
+        "response = 'yes'").select("rsvp_id", "event_id", "member_id", F.col("record_ts").alias("replied_ts"),
+                                   F.col("event_time_ms").alias("time_then_ms"))
+    now = _event_rows(parsed).select("event_id", "latest.event_name", F.col("latest.event_time_ms").alias("time_now_ms"))
+    return replies.join(now, "event_id").where("time_then_ms != time_now_ms").select(
+        "rsvp_id", "event_id", "member_id", "event_name", "replied_ts", "time_then_ms", "time_now_ms")
+
+
 # -- city windows by record time, upserted -------------------------------------
 
 def _window_rows(delivery: DataFrame, by: list[str] = ()) -> DataFrame:

@@ -97,13 +97,17 @@ def event_rsvp_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_totals(parsed_feed(spark, tables_dir))
 
 
-def reply_totals(parsed: DataFrame) -> DataFrame:
-    """Replies per event, from the first record of each reply id."""
+def first_replies(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of each reply id's first record; copies and re-sends repeat the id."""
     parsed = parsed.where(
         F.col("has_document") & F.col("event_id").isNotNull() & F.col("rsvp_id").isNotNull())
     order = F.struct("arrival_ts", "topic", "kafka_partition", "kafka_offset")
-    reply = F.struct("event_id", "response", "guests")
-    first = parsed.groupBy("rsvp_id").agg(F.min_by(reply, order).alias("r")).select("r.*")
+    return parsed.groupBy("rsvp_id").agg(F.min_by(F.struct(*columns), order).alias("r")).select("rsvp_id", "r.*")
+
+
+def reply_totals(parsed: DataFrame) -> DataFrame:
+    """Replies per event, from the first record of each reply id."""
+    first = first_replies(parsed, ["event_id", "response", "guests"])
     yes = F.col("response") == "yes"
     return first.groupBy("event_id").agg(
         F.count_if(yes).alias("n_yes"),

@@ -17,13 +17,14 @@ from feedlens.operators.windows import counting_rows
 from feedlens.plans.common import parsed_feed
 from feedlens.session import run_dir, use_utc
 from feedlens.sources.streams import table_stream
-from feedlens.sources.tables import FEED_SCHEMA, READS_SCHEMA, RECORD_KEY, read_feed, read_table
+from feedlens.sources.tables import FEED_SCHEMA, READS_SCHEMA, RECORD_KEY, read_feed, read_if_there, read_table
 from feedlens.streaming import analysis as an
 from feedlens.streaming import archive as arc
 from feedlens.streaming import closing as cl
 from feedlens.streaming import stateful as st
 from feedlens.streaming.common import read_batches_with_id, run_to_end
 from feedlens.streaming.delivery import overdue, start_delivery_audit
+from feedlens.streaming.documents import document_rows, integer_field, number_field, start_document_store, text_field
 
 # Result topics the analysis job publishes to: US, cities, programming.
 RESULT_TOPICS = ["feed.us", "feed.cities", "feed.programming"]
@@ -54,6 +55,26 @@ def feed_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         *st.ENVELOPE, "arrival_date", F.col("arrival_hour").cast("int"))
 
 
+def stored_documents(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Fields that the feeds leave out, from a table of parsed documents that a stream keeps current.
+
+    ``table`` is by default new, below the shared checkpoint folder. Both feeds and
+    the city windows can be taken from it as from the parsed feed.
+    """
+    root = run_dir(spark, "documents")
+    table = table or f"{root}/table"
+    feed = _feed_stream(spark, tables_dir)
+    run_to_end(start_document_store(feed, table, f"{root}/checkpoint"))
+    return read_if_there(spark, table, document_rows(feed).schema).select(
+        *RECORD_KEY, "record_ts", "has_document",
+        text_field("$.event.event_url").alias("event_url"), text_field("$.group.group_urlname").alias("group_urlname"),
+        integer_field("$.venue.venue_id").alias("venue_id"), text_field("$.venue.venue_name").alias("venue_name"),
+        number_field("$.venue.lat").alias("lat"), number_field("$.venue.lon").alias("lon"),
+        integer_field("$.member.member_id").alias("member_id"), text_field("$.member.member_name").alias("member_name"),
+        integer_field("$.rsvp_id").alias("rsvp_id"), text_field("$.response").alias("response"),
+        integer_field("$.guests").alias("guests"))
+
+
 def feed_replay_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each broker record written once as the feed streams; later copies dropped."""
     root = run_dir(spark, "replay_dedup")
