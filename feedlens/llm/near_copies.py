@@ -20,7 +20,7 @@ BLOCK = 256
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def order_minhash(words: np.ndarray, k: int, draws: int, seed: int) -> list[int]:
+def order_minhash(words: np.ndarray, k: int, draws: int, seed: int) -> np.ndarray:
     """One value per draw: the two least k-word runs, in the order they have in the text.
 
     Runs are told apart by how often the text had them before, so repetition
@@ -34,18 +34,19 @@ def order_minhash(words: np.ndarray, k: int, draws: int, seed: int) -> list[int]
     earlier = np.empty(len(runs), np.uint64)
     earlier[order] = np.arange(len(runs)) - np.repeat(starts, np.diff(starts, append=len(runs)))
     labelled = runs + earlier * np.uint64(0xD6E8FEB86659FD93)
-    rng = np.random.default_rng(seed)
+    factors = np.random.default_rng(seed).integers(1 << 62, 1 << 63, (draws, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    at_once = max(1, 32768 // len(runs))
     values = []
-    for factor in rng.integers(1 << 62, 1 << 63, draws, np.uint64) * np.uint64(2) + np.uint64(1):
-        mixed = labelled * factor
+    for start in range(0, draws, at_once):
+        mixed = labelled * factors[start:start + at_once]
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0x9E3779B97F4A7C15)
-        first = int(mixed.argmin())
-        mixed[first] = np.iinfo(np.uint64).max
-        low, high = sorted((first, int(mixed.argmin())))
-        pair = (int(labelled[low]) * 0xFF51AFD7ED558CCD ^ int(labelled[high])) & (1 << 64) - 1
-        values.append(pair - (1 << 63))
-    return values
+        first = mixed.argmin(1)
+        mixed[np.arange(len(mixed)), first] = np.iinfo(np.uint64).max
+        second = mixed.argmin(1)
+        low, high = np.minimum(first, second), np.maximum(first, second)
+        values.append(labelled[low] * np.uint64(0xFF51AFD7ED558CCD) ^ labelled[high])
+    return np.concatenate(values).view(np.int64)
 
 
 def banded_distance(a: list, b: list, band: int) -> int:
@@ -91,16 +92,17 @@ def edit_similarity(a: bytes, b: bytes, least: float) -> float:
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
-                similarity: float = 0.8, draws: int = 16, seed: int = 5) -> DataFrame:
+                similarity: float = 0.8, draws: int = 64, seed: int = 5) -> DataFrame:
     """The near-copy class of each document: ``key``, ``class_key`` and ``n_links``.
 
     Two texts are linked if turning one into the other takes edits of at most
     20% of the longer one's words (``similarity`` 0.8); classes are the connected
     groups of links, named by their least key. Candidates share an Order MinHash
-    value over runs of ``k`` words: practically all texts with 80% of their runs
-    in common do, and about half of those with a quarter in common. In each group of texts with a common value,
-    all are aligned with two of them, the least and the greatest by a hash of
-    their key, so a group of any size gives a number of pairs in proportion.
+    value over runs of ``k`` words; of the pairs similar enough, over nine in ten do
+    even where the edits are spread evenly, and practically all where they leave
+    80% of the runs in common. In each group of texts with a common value, all are
+    aligned with two of them, the least and the greatest by a hash of their key, so
+    a group of any size gives a number of pairs in proportion.
 
     Texts with the same words are one text here. Those without words, or null,
     have classes of their own. Rows equal in id and text share their key and
@@ -118,11 +120,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .agg(F.min(F.struct("key", "sketch")).alias("first"))
              .select("digest", F.col("first.key").alias("text_key"), F.col("first.sketch").alias("sketch")))
 
-    entries = texts.select("text_key", F.posexplode("sketch").alias("draw", "value"))
+    # Most values belong to one text. They go first, told by hashes alone, so that few rows carry keys.
+    drawn = texts.select("text_key", F.posexplode("sketch").alias("draw", "value"))
+    shared = (drawn.select("draw", "value", F.xxhash64("text_key").alias("place")).groupBy("draw", "value")
+              .agg(F.min("place").alias("low"), F.max("place").alias("high"))
+              .where("low != high").select("draw", "value").checkpoint())
+    entries = drawn.join(shared, ["draw", "value"], "left_semi").checkpoint()
     place = F.struct(F.xxhash64("text_key").alias("place"), "text_key")
     groups = (entries.groupBy("draw", "value")
-              .agg(F.min(place).alias("low"), F.max(place).alias("high"))
-              .where("low != high"))
+              .agg(F.min(place).alias("low"), F.max(place).alias("high")).checkpoint())
     pairs = (entries.join(groups, ["draw", "value"])
              .select("text_key", F.explode(F.array("low.text_key", "high.text_key")).alias("other"))
              .where("text_key != other")
@@ -139,7 +145,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     both = (pairs.join(packed.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a")
             .join(packed.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b"))
     links = aligned(both, similarity).select("a", "b").checkpoint()
-    links = links.unionByName(links_in_groups(texts, packed, links, similarity)).checkpoint()
+    links = links.unionByName(links_in_groups(texts, entries, packed, links, similarity)).checkpoint()
 
     classes = component_labels(links)
     linked = (links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key")
@@ -161,10 +167,12 @@ def aligned(pairs: DataFrame, similarity: float) -> DataFrame:
         F.col("similarity") >= similarity)
 
 
-def links_in_groups(texts: DataFrame, packed: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+def links_in_groups(texts: DataFrame, entries: DataFrame, packed: DataFrame, links: DataFrame,
+                    similarity: float) -> DataFrame:
     """Further links ``a, b`` between texts that share a sketch value, so that ``links`` join all similar ones.
 
-    ``texts`` has ``text_key`` and ``sketch``, and ``packed`` the words by ``key``.
+    ``texts`` has ``text_key`` and ``sketch``, ``entries`` the sketch values that
+    several texts have, by ``draw``, and ``packed`` the words by ``key``.
     Texts are known to be in one class if they have the same least neighbour by
     hash, themselves included; these aren't compared. A group of up to
     three texts has no pair left to compare. A large one is dealt into blocks, and
@@ -173,9 +181,8 @@ def links_in_groups(texts: DataFrame, packed: DataFrame, links: DataFrame, simil
     """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     hubs = both.groupBy(F.col("a").alias("text_key")).agg(F.min(F.xxhash64("b")).alias("hub"))
-    labelled = texts.join(hubs, "text_key", "left").select(
-        "text_key", "sketch", F.least(F.xxhash64("text_key"), "hub").alias("label"))
-    entries = labelled.select("text_key", "label", F.posexplode("sketch").alias("draw", "value"))
+    label = F.least(F.xxhash64("text_key"), "hub").alias("label")
+    entries = entries.join(hubs, "text_key", "left").select("text_key", label, "draw", "value")
     split = F.col("size") > BLOCK
     open_groups = (entries.groupBy("draw", "value", "label").agg(F.count("*").alias("n"))
                    .groupBy("draw", "value").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main"))
@@ -183,15 +190,15 @@ def links_in_groups(texts: DataFrame, packed: DataFrame, links: DataFrame, simil
                    .select("draw", "value", F.when(split, F.col("main.label")).alias("main"),
                            F.when(split, F.ceil(F.col("main.n") / BLOCK)).otherwise(0).cast("int").alias("first"),
                            F.ceil(F.when(split, F.col("size") - F.col("main.n")).otherwise(1) / BLOCK)
-                           .cast("int").alias("blocks")))
+                           .cast("int").alias("blocks")).checkpoint())
     in_main = F.coalesce(F.col("label") == F.col("main"), F.lit(False))
     place = F.xxhash64("text_key", "draw")
     members = (entries.join(open_groups, ["draw", "value"])
                .withColumn("block", F.when(in_main, F.pmod(place, "first"))
                            .otherwise(F.col("first") + F.pmod(place, "blocks")).cast("int"))
                .withColumn("from", F.when(in_main, F.col("first")).otherwise(0))
-               .select("draw", "value", "text_key", "block", "from", (F.col("first") + F.col("blocks") - 1).alias("to")))
-    cells = (members.join(labelled, "text_key")
+               .select("draw", "value", "text_key", "label", "block", "from", (F.col("first") + F.col("blocks") - 1).alias("to")))
+    cells = (members.join(texts.select("text_key", "sketch"), "text_key")
              .join(packed.withColumnRenamed("key", "text_key"), "text_key")
              .withColumn("other", F.explode(F.sequence("from", "to")))
              .select("draw", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
