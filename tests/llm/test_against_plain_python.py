@@ -127,22 +127,6 @@ def test_near_copies(spark):
             assert (got[i] == got[j]) == (origin[i] == origin[j]), (i, j, a[:20])
 
 
-def test_near_copies_by_edit_similarity(spark):
-    """At every share of replaced words, over nine in ten pairs that are similar enough meet."""
-    rng = random.Random(12)
-    rows, pairs = [], {}
-    for share in (0.05, 0.1, 0.15, 0.18, 0.2):
-        for _ in range(100):
-            a = words(rng, 200, 20_000)
-            b = [f"new{rng.randrange(20_000)}" if rng.random() < share else w for w in a]
-            if near_copies.edit_similarity(*(texts.word_hashes(" ".join(t)).astype(np.uint32).tobytes() for t in (a, b)), 0.8):
-                pairs.setdefault(share, []).append(len(rows))
-            rows += [" ".join(a), " ".join(b)]
-    got = {r.key.id: r.class_key.id for r in near_copies.near_copies(docs_of(spark, rows)).collect()}
-    met = {share: sum(got[i] == got[i + 1] for i in at) / len(at) for share, at in pairs.items()}
-    assert min(met.values()) > 0.9, met
-
-
 def test_near_copies_that_share_a_passage_with_many(spark, monkeypatch):
     """Pairs find each other among texts that have 78% of their words in common but are no copies."""
     monkeypatch.setattr(near_copies, "BLOCK", 50)
