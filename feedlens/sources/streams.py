@@ -26,11 +26,12 @@ def feed_file_stream(spark: SparkSession, folder: str, file_glob: str | None = N
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """One Parquet table of a folder of tables, replayed as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """One Parquet table of a folder of tables, a file or a folder of files, replayed as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    # Spark takes a single file as a stream's source only if a pattern finds it.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def kafka_feed_stream(spark: SparkSession, brokers: str, topics: str,
