@@ -28,3 +28,8 @@ def folders(spark, tmp_path_factory):
 def test_grace_windows(spark, folders):
     got = {r.window_start: (r.cities, r.n_rows, r.n_late) for r in streams.analysis_grace_windows(spark, folders).collect()}
     assert got == {_at(0): (["A"], 1, 1), _at(5): (["C"], 1, 0)}
+
+
+def test_watermarked_windows(spark, folders):
+    got = {r.window_start: r.cities for r in streams.city_windows_watermarked_stream(spark, folders).collect()}
+    assert got == {_at(0): ["A", "B"]}
