@@ -33,3 +33,7 @@ def test_grace_windows(spark, folders):
 def test_watermarked_windows(spark, folders):
     got = {r.window_start: r.cities for r in streams.city_windows_watermarked_stream(spark, folders).collect()}
     assert got == {_at(0): ["A", "B"]}
+
+
+def test_envelope_scan(spark, folders):
+    assert sorted(r.kafka_offset for r in streams.feed_envelope_scan(spark, folders).collect()) == [1, 1, 2, 3]
