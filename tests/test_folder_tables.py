@@ -37,3 +37,8 @@ def test_watermarked_windows(spark, folders):
 
 def test_envelope_scan(spark, folders):
     assert sorted(r.kafka_offset for r in streams.feed_envelope_scan(spark, folders).collect()) == [1, 1, 2, 3]
+
+
+def test_landing_table(spark, folders):
+    got = [(r.kafka_offset, r.arrival_hour) for r in streams.feed_landing_table(spark, folders).collect()]
+    assert sorted(got) == [(1, 0), (1, 0), (2, 0), (3, 0)]
