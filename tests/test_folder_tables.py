@@ -42,3 +42,7 @@ def test_envelope_scan(spark, folders):
 def test_landing_table(spark, folders):
     got = [(r.kafka_offset, r.arrival_hour) for r in streams.feed_landing_table(spark, folders).collect()]
     assert sorted(got) == [(1, 0), (1, 0), (2, 0), (3, 0)]
+
+
+def test_replay_dedup(spark, folders):
+    assert sorted(r.kafka_offset for r in streams.feed_replay_dedup_stream(spark, folders).collect()) == [1, 2, 3]
