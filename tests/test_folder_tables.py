@@ -46,3 +46,9 @@ def test_landing_table(spark, folders):
 
 def test_replay_dedup(spark, folders):
     assert sorted(r.kafka_offset for r in streams.feed_replay_dedup_stream(spark, folders).collect()) == [1, 2, 3]
+
+
+def test_late_corrections(spark, folders):
+    got = [(r.kafka_offset, r.window_start, r.read_ts, r.new_city)
+           for r in streams.late_window_corrections(spark, folders).collect()]
+    assert got == [(2, _at(0), _at(3), True)]
