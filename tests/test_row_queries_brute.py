@@ -134,14 +134,16 @@ def test_similarity_and_sessions(spark, tables, rows):
            for r in graph.group_topic_similarity(spark, tables).collect()}
     assert got == want
     holders = collections.Counter(tuple(sorted(s, key=lambda t: t.encode())) for s in sets.values())
-    want = set()
-    for a, b in itertools.combinations(sorted(holders, key=lambda s: [t.encode() for t in s]), 2):
-        n = len(set(a) & set(b))
-        if 2 * n >= len(set(a) | set(b)):
-            want.add((a, b, holders[a], holders[b], n, round(n / len(set(a) | set(b)), 12)))
-    got = [(tuple(r.topics_a), tuple(r.topics_b), r.n_groups_a, r.n_groups_b, r.n_shared, round(r.jaccard, 12))
+    links, label = collections.Counter(), {s: s for s in holders}
+    for a, b in itertools.combinations(holders, 2):
+        if a and b and 2 * len(set(a) & set(b)) >= len(set(a) | set(b)):
+            links.update([a, b])
+            both = {label[a], label[b]}
+            least = min(both, key=lambda s: [t.encode() for t in s])
+            label = {s: least if of in both else of for s, of in label.items()}
+    got = [(tuple(r.topics), r.n_groups, r.n_links, tuple(r.class_topics))
            for r in graph.similar_topic_sets(spark, tables).collect()]
-    assert len(got) == len(want) and set(got) == want
+    assert sorted(got) == sorted((s, n, links[s], label[s]) for s, n in holders.items())
     n_rows = collections.Counter()
     for r in {tuple(x[k] for k in KEY): x for x in rows}.values():
         if r["p"]["has_document"] and r["p"]["group_id"] is not None:
