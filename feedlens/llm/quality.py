@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
-from feedlens.llm.sampling import labelled_rows
+from feedlens.llm.sampling import among_least, hash_place
 from feedlens.llm.texts import map_texts
 
 SYMBOLS = b"#*$%&|<>"
@@ -100,68 +101,63 @@ def anomaly(forest: list[np.ndarray], rows: np.ndarray, sample: int) -> np.ndarr
     return 2.0 ** (-depth / len(forest) / max(usual_path(sample), 1e-9))
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray, max_good_lost: float) -> float:
-    """The score above which most bad rows lie while at most a share of the good ones does."""
-    best, found = 0, np.inf
-    allowed = int(max_good_lost * good.sum())
-    for t in np.unique(scores):
-        above = scores >= t
-        if (above & good).sum() <= allowed and (above & ~good).sum() > best:
-            best, found = (above & ~good).sum(), t
-    return float(found)
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, max_good_lost: float) -> float:
+    """The least score from which on at most a share of the good rows lies, and any bad one.
+
+    ``good`` and ``bad`` count the rows with each of the different ``scores``.
+    """
+    order = np.argsort(-scores)
+    good, bad = np.cumsum(good[order]), np.cumsum(bad[order])
+    found = np.flatnonzero((good <= int(max_good_lost * good[-1])) & (bad > 0))
+    return float(scores[order][found[-1]]) if len(found) else np.inf
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", trees: int = 100, sample: int = 256,
-                  max_labelled: int = 8000, max_good_lost: float = 0.002, seed: int = 7) -> DataFrame:
+                  max_good_lost: float = 0.002, seed: int = 7) -> DataFrame:
     """Rule counts of each text and whether it is kept.
 
     A text fails the base rules if it has fewer than 10 words or if over 20% of
     its words lie in repeated runs of five words. The others pass through an
     isolation forest on their rates: characters, symbols, exclamation or question
-    marks and repeated words per word, and repeated lines per line. It is grown
-    from labelled rows, and the anomaly score above which a text is dropped is the
-    one that finds most labelled bad rows while losing at most ``max_good_lost``
-    of the good ones.
-
-    At most ``max_labelled`` labelled rows, chosen by a hash of their id, are
-    used for fitting; every text is scored. A null text counts as empty and
-    fails. Without labelled rows of both kinds only the base rules decide.
-    A row repeated in ``docs`` is returned as often.
+    marks and repeated words per word, and repeated lines per line. Each tree
+    isolates ``sample`` rows drawn from all labelled ones, as the method has it.
+    The anomaly score above which a text is dropped comes from all labelled rows:
+    it finds most bad ones while losing at most ``max_good_lost`` of the good ones.
+
+    A null text counts as empty and fails. Without labelled rows of both kinds
+    only the base rules decide. A row repeated in ``docs`` is returned as often.
     """
     fields = [StructField("counts", ArrayType(LongType())), StructField("rates", ArrayType(DoubleType()))]
-
-    def statistics(rows: DataFrame, keep: dict) -> DataFrame:
-        return map_texts(rows, keep, text_col,
-                         lambda: lambda texts: [list(x) for x in zip(*map(text_statistics, texts), strict=True)],
-                         fields)
-
-    chosen = labelled_rows(docs, labels, id_col, text_col, label_col, max_labelled)
-    fit = statistics(chosen, {"id": F.col("id"), "label": F.col("label")}).toPandas()
-    fit = fit.sort_values("id")
-    forest, threshold = [], np.inf
-    if len(fit):
-        counts, rates = (np.array(fit[c].tolist(), float) for c in ("counts", "rates"))
-        good = fit["label"].to_numpy(float) > 0.5
-        passed = ~failed(counts)
-        if (passed & good).any() and (passed & ~good).any():
-            forest = grow_forest(rates[passed], trees, sample, seed)
-            sample = min(sample, int(passed.sum()))
-            threshold = best_threshold(anomaly(forest, rates[passed], sample), good[passed], max_good_lost)
-
-    def start():
-        def compute(texts: list[str | None]) -> list[list]:
-            counts, rates = map(np.array, zip(*map(text_statistics, texts), strict=True))
-            base = failed(counts)
-            score = anomaly(forest, rates, sample) if forest else np.zeros(len(texts))
-            return [*counts.T, base, score, ~base & (score < threshold)]
-        return compute
-
-    return map_texts(docs, {id_col: F.col(id_col)}, text_col, start,
-                     [*[StructField(c, LongType()) for c in COUNTS], StructField("base_failed", BooleanType()),
-                      StructField("anomaly", DoubleType()), StructField("kept", BooleanType())])
-
-
-def failed(counts: np.ndarray) -> np.ndarray:
-    """The base rules, on rows of COUNTS."""
-    return (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
+    every = map_texts(docs, {id_col: F.col(id_col)}, text_col,
+                      lambda: lambda texts: [list(x) for x in zip(*map(text_statistics, texts), strict=True)],
+                      fields).select(id_col, *[F.col("counts")[i].alias(c) for i, c in enumerate(COUNTS)], "rates").checkpoint()
+    base = failed()
+    usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(id_col).agg(
+        (F.max(label_col).cast("double") > 0.5).alias("good"))
+    passed = every.where(~base).join(usable, id_col).select(F.col(id_col).alias("id"), "rates", "good")
+    n_good, n_bad = passed.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    score, threshold = F.lit(0.0), np.inf
+    if n_good and n_bad:
+        n = trees * sample
+        drawn = (passed.where(among_least("id", F.lit(n), F.lit(n_good + n_bad)))
+                 .orderBy(hash_place("id"), "id", "rates").limit(n).select("rates").toPandas())
+        forest = grow_forest(np.array(drawn["rates"].tolist(), float), trees, sample, seed)
+        size = min(sample, len(drawn))
+
+        # In steps of 0.0001, so that any number of rows can be counted by score.
+        @F.pandas_udf(DoubleType())
+        def oddness(rates: pd.Series) -> pd.Series:
+            return pd.Series(anomaly(forest, np.array(rates.tolist(), float).reshape(len(rates), -1), size).round(4))
+
+        score = oddness("rates")
+        by_score = passed.select(score.alias("score"), "good").groupBy("score").agg(
+            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas()
+        threshold = best_threshold(*(by_score[c].to_numpy() for c in ("score", "good", "bad")), max_good_lost)
+    return every.select(id_col, *COUNTS, base.alias("base_failed"), score.alias("anomaly")).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("anomaly") < F.lit(threshold)))
+
+
+def failed() -> Column:
+    """The base rules, on COUNTS."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
