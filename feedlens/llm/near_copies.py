@@ -268,17 +268,18 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row, with all columns, of each near-copy class: the one with the least id.
 
     ``whole`` gives the texts to compare where those of ``docs`` have been
-    shortened, by id. It may hold more documents; the least id that ``docs`` has
-    stays. Ids must then tell documents apart: rows without an id stay, and so do
-    all rows under an id that stays.
+    shortened, by id. Only documents that ``docs`` still has are compared, so those
+    that are gone link no others. Ids must then tell documents apart: rows without an
+    id stay, and so do all rows under an id that stays.
     """
     if whole is not None:
-        classes = near_copies(whole, id_col, text_col, **options).groupBy(F.col("key.id").alias(id_col)).agg(
-            F.min("class_key").alias("class_key"))
-        there = docs.select(id_col).distinct().join(classes, id_col).checkpoint()
-        first = there.groupBy("class_key").agg(F.min(id_col).alias("first")).checkpoint()
-        copies = there.join(first, "class_key").where(F.col(id_col) != F.col("first")).select(id_col).checkpoint()
+        ids = docs.select(id_col).distinct().checkpoint()
         # Few enough ids go to the texts; else the texts are shuffled to them.
+        whole = whole.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, id_col, "left_semi")
+        classes = near_copies(whole, id_col, text_col, **options).groupBy(F.col("key.id").alias(id_col)).agg(
+            F.min("class_key").alias("class_key")).checkpoint()
+        first = classes.groupBy("class_key").agg(F.min(id_col).alias("first"))
+        copies = classes.join(first, "class_key").where(F.col(id_col) != F.col("first")).select(id_col).checkpoint()
         return docs.join(F.broadcast(copies) if copies.count() <= MAX_BROADCAST_IDS else copies, id_col, "left_anti").select(
             *docs.columns)
     copies = near_copies(docs, id_col, text_col, **options).where("key != class_key").select("key").distinct()
