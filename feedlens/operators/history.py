@@ -22,23 +22,23 @@ def value_runs(rows: DataFrame, keys: list[str], order: str, values: list[str],
         F.min(order).alias(order), F.sum(count).alias(count)).drop("__run")
 
 
-def earlier_values(rows: DataFrame, key: str, order: str, time: str, values: dict[str, Column]) -> DataFrame:
+def earlier_values(rows: DataFrame, key: str, order: list[str], values: dict[str, Column]) -> DataFrame:
     """``rows`` with a column per item of ``values``: its latest non-null value in an earlier row with the same key.
 
-    ``order`` is a column without ties that begins with ``time``. Rows are ordered
-    within minutes only; what a minute leaves to later ones is found from one row
-    per key and minute, so a busy key is spread over tasks. A null key matches
-    nothing.
+    ``order`` names columns that together have no ties, the first a time. Rows are
+    ordered within minutes only; what a minute leaves to later ones is found from
+    one row per key and minute, so a busy key is spread over tasks. A null key
+    matches nothing. Values and the order are derived after rows are shuffled.
     """
-    keyed = rows.where(F.col(key).isNotNull()).withColumn("__minute", minute_start(F.col(time)))
-    keyed = keyed.select("*", *[value.alias(f"__{name}") for name, value in values.items()])
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("__minute", minute_start(F.col(order[0])))
     last = keyed.groupBy(key, "__minute").agg(*[
-        F.max(F.when(F.col(f"__{name}").isNotNull(), F.struct(F.col(order).alias("at"), F.col(f"__{name}").alias("value"))))
-        .alias(f"__before_{name}") for name in values])
+        F.max(F.when(value.isNotNull(), F.struct(*order, value.alias("value")))).alias(f"__before_{name}")
+        for name, value in values.items()])
     minutes = Window.partitionBy(key).orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)
     carried = last.select(key, "__minute", *[
-        F.last(f"__before_{name}", ignorenulls=True).over(minutes)["value"].alias(f"__before_{name}") for name in values])
-    within = Window.partitionBy(key, "__minute").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        F.last(f"__before_{name}.value", ignorenulls=True).over(minutes).alias(f"__before_{name}") for name in values])
+    within = Window.partitionBy(key, "__minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     found = keyed.join(carried, [key, "__minute"]).select(*rows.columns, *[
-        F.coalesce(F.last(f"__{name}", ignorenulls=True).over(within), f"__before_{name}").alias(name) for name in values])
+        F.coalesce(F.last(value, ignorenulls=True).over(within), f"__before_{name}").alias(name)
+        for name, value in values.items()])
     return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -25,13 +25,13 @@ def incomplete_record_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only values as received are passed on, never ones that were filled in.
     """
     fields = ["event_id", *_EVENT_FIELDS, *_GROUP_FIELDS]
-    order = F.struct("record_ts", "arrival_ts", *RECORD_KEY)
+    order = ["record_ts", "arrival_ts", *RECORD_KEY]
     rows = distinct_records(parsed_feed(spark, tables_dir).where("has_document").select(
-        *RECORD_KEY, "record_ts", "arrival_ts", "has_document", *fields)).withColumn("at", order)
-    rows = earlier_values(rows, "event_id", "at", "record_ts", {f"earlier_{c}": F.col(c) for c in _EVENT_FIELDS})
-    rows = rows.withColumn("any_group_id", F.coalesce("group_id", "earlier_group_id"))
+        *RECORD_KEY, "record_ts", "arrival_ts", "has_document", *fields)).checkpoint()
+    rows = earlier_values(rows, "event_id", order, {f"earlier_{c}": F.col(c) for c in _EVENT_FIELDS})
+    rows = rows.withColumn("any_group_id", F.coalesce("group_id", "earlier_group_id")).checkpoint()
     received = F.col("group_id").isNotNull()
-    rows = earlier_values(rows, "any_group_id", "at", "record_ts",
+    rows = earlier_values(rows, "any_group_id", order,
                           {f"earlier_{c}": F.when(received, F.col(c)) for c in _GROUP_FIELDS})
     every = [*_EVENT_FIELDS, *_GROUP_FIELDS]
     filled = F.array_compact(F.array(*[
