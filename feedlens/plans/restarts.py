@@ -49,7 +49,7 @@ def archive_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
         land_feed(spark, f"{root}/staging", landing, delivery)
         stream = _landed_stream(spark, landing)
         for q in arc.start_archive({t: stream.where(F.col("topic") == t) for t in topics},
-                                   bucket, trigger={"availableNow": True}, files_per_trigger=None):
+                                   bucket, trigger={"availableNow": True}, files_per_trigger=None, compression="gzip"):
             run_to_end(q)
     return arc.read_archive(spark, bucket, topics)
 

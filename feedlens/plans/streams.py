@@ -194,7 +194,7 @@ def result_topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = [r.topic for r in read_feed(spark, tables_dir).select("topic").distinct().collect()]
     stream = _feed_stream(spark, tables_dir)
     queries = arc.start_archive({t: stream.where(F.col("topic") == t) for t in topics}, bucket,
-                                trigger={"availableNow": True}, files_per_trigger=None)
+                                trigger={"availableNow": True}, files_per_trigger=None, compression="gzip")
     for q in queries:
         run_to_end(q)
     return arc.read_archive(spark, bucket, topics)
