@@ -129,7 +129,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b"))
              .distinct().checkpoint())
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # All further work is on texts that share a value with another one.
+    needed = sent(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint())
+    paired = sketches.join(needed, "key", "left_semi").select(F.col("key").alias("text_key"), "sketch").dropDuplicates(
+        ["text_key"]).checkpoint()
     packed = map_texts(
         docs.withColumn("__key", row_key(id_col, text_col)).select(F.col("__key").alias("key"), text_col)
         .join(needed, "key", "left_semi"),
@@ -139,18 +142,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     both = (pairs.join(packed.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a")
             .join(packed.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b"))
     links = aligned(both, similarity).select("a", "b").checkpoint()
-    links = links.unionByName(links_in_groups(texts, packed, links, similarity)).checkpoint()
+    links = links.unionByName(links_in_groups(paired, packed, links, similarity)).checkpoint()
 
     classes = component_labels(links)
     linked = (links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key")
               .agg(F.count("*").alias("n_links"))
               .join(classes.select(F.col("name").alias("text_key"), "label"), "text_key"))
-    named = texts.drop("sketch").join(linked, "text_key", "left")
+    named = (sketches.where("digest is not null").groupBy("digest").agg(F.min("key").alias("text_key"))
+             .join(linked, "text_key", "left"))
     return sketches.select("key", "digest").join(named, "digest", "left").select(
         "key", F.coalesce("label", "text_key", "key").alias("class_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def sent(ids: DataFrame) -> DataFrame:
+    """Stored ids to join with: few enough go to every task, else the other rows are shuffled to them."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def aligned(pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose packed texts are similar enough, with their similarity."""
     @F.pandas_udf(DoubleType())
@@ -164,7 +173,7 @@ def aligned(pairs: DataFrame, similarity: float) -> DataFrame:
 def links_in_groups(texts: DataFrame, packed: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """Further links ``a, b`` between texts that share a sketch value, so that ``links`` join all similar ones.
 
-    ``texts`` has ``text_key`` and ``sketch``, and ``packed`` the words by ``key``.
+    ``texts`` has ``text_key`` and ``sketch`` of all texts that share a value, and ``packed`` the words by ``key``.
     Texts are known to be in one class if they have the same least neighbour by
     hash, themselves included; these aren't compared. A group of up to
     three texts has no pair left to compare. A large one is dealt into blocks, and
@@ -273,15 +282,12 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id stay, and so do all rows under an id that stays.
     """
     if whole is not None:
-        ids = docs.select(id_col).distinct().checkpoint()
-        # Few enough ids go to the texts; else the texts are shuffled to them.
-        whole = whole.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, id_col, "left_semi")
+        whole = whole.join(sent(docs.select(id_col).distinct().checkpoint()), id_col, "left_semi")
         classes = near_copies(whole, id_col, text_col, **options).groupBy(F.col("key.id").alias(id_col)).agg(
             F.min("class_key").alias("class_key")).checkpoint()
         first = classes.groupBy("class_key").agg(F.min(id_col).alias("first"))
         copies = classes.join(first, "class_key").where(F.col(id_col) != F.col("first")).select(id_col).checkpoint()
-        return docs.join(F.broadcast(copies) if copies.count() <= MAX_BROADCAST_IDS else copies, id_col, "left_anti").select(
-            *docs.columns)
+        return docs.join(sent(copies), id_col, "left_anti").select(*docs.columns)
     copies = near_copies(docs, id_col, text_col, **options).where("key != class_key").select("key").distinct()
     once = Window.partitionBy("__key").orderBy("__key")
     return (docs.withColumn("__key", row_key(id_col, text_col))
